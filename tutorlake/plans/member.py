@@ -26,6 +26,8 @@ from tutorlake.functions.fields import decimal_value
 from tutorlake.operators.history import OPEN_END, merge_history
 from tutorlake.operators.ranking import top_n_per_group
 from tutorlake.plans import detail
+from tutorlake.plans.detail import DETAIL_SQL
+from tutorlake.plans.reference import compose
 
 MONEY = "decimal(10,4)"
 TOTAL = "decimal(20,4)"
@@ -282,3 +284,118 @@ def members_by_vip_level(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def top3_member_pay(spark: SparkSession, raw_dir: str) -> DataFrame:
     return build_top3_member_pay(dws_member(spark, raw_dir))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the raw tables; the member profile is computed the
+# long way, by building every wide row and picking the first row per group.
+
+_MEMBER_DETAIL = tuple(
+    (name, DETAIL_SQL[name])
+    for name in ("dwd_member", "dwd_member_regtype", "dwd_base_ad", "dwd_base_website",
+                 "dwd_pcentermempaymoney", "dwd_vip_level")
+)
+
+_MEMBER_WIDE = """
+SELECT m.uid, m.ad_id, m.fullname, m.iconurl, m.lastlogin, m.mailaddr, m.memberlevel, m.password,
+  TRY_CAST(p.paymoney AS DECIMAL(10,4)) AS paymoney, m.phone, m.qq, m.register, m.regupdatetime,
+  m.unitname, m.userip, m.zipcode, r.appkey, r.appregurl, r.bdp_uuid, r.createtime AS reg_createtime,
+  r.domain, r.isranreg, r.regsource, r.regsourcename, a.adname, w.siteid, w.sitename, w.siteurl,
+  w."delete" AS site_delete, w.createtime AS site_createtime, w.creator AS site_creator, p.vip_id,
+  v.vip_level, v.start_time AS vip_start_time, v.end_time AS vip_end_time,
+  v.last_modify_time AS vip_last_modify_time, v.max_free AS vip_max_free, v.min_free AS vip_min_free,
+  v.next_level AS vip_next_level, v.operator AS vip_operator, m.dt, m.dn
+FROM dwd_member m
+LEFT JOIN dwd_member_regtype r ON m.uid = r.uid AND m.dn = r.dn
+LEFT JOIN dwd_base_ad a ON m.ad_id = a.adid AND m.dn = a.dn
+LEFT JOIN dwd_base_website w ON r.websiteid = w.siteid AND m.dn = w.dn
+LEFT JOIN dwd_pcentermempaymoney p ON m.uid = p.uid AND m.dn = p.dn
+LEFT JOIN dwd_vip_level v ON p.vip_id = v.vip_id AND m.dn = v.dn
+"""
+
+_FIRST_ROW_ORDER = ", ".join(
+    f"{c} NULLS LAST" for c in [
+        "reg_createtime", "vip_id", "uid", "ad_id", "fullname", "iconurl", "lastlogin", "mailaddr",
+        "memberlevel", "password", "phone", "qq", "register", "regupdatetime", "unitname", "userip",
+        "zipcode", "appkey", "appregurl", "bdp_uuid", "domain", "isranreg", "regsource",
+        "regsourcename", "adname", "siteid", "sitename", "siteurl", "site_delete", "site_createtime",
+        "site_creator", "vip_max_free", "vip_min_free", "vip_next_level", "vip_operator",
+    ]
+)
+
+_DWS_MEMBER = f"""
+WITH totals AS (
+  SELECT uid, dn, dt, COALESCE(SUM(paymoney), 0)::DECIMAL(20,4) AS total,
+    MAX(vip_level) AS top_level, MIN(vip_start_time) AS first_start, MAX(vip_end_time) AS last_end,
+    MAX(vip_last_modify_time) AS last_modify
+  FROM member_wide GROUP BY uid, dn, dt
+), firsts AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY uid, dn, dt ORDER BY {_FIRST_ROW_ORDER}) AS rn
+    FROM member_wide) WHERE rn = 1
+)
+SELECT f.uid, f.ad_id, f.fullname, f.iconurl, f.lastlogin, f.mailaddr, f.memberlevel, f.password,
+  t.total AS paymoney, f.phone, f.qq, f.register, f.regupdatetime, f.unitname, f.userip, f.zipcode,
+  f.appkey, f.appregurl, f.bdp_uuid, f.reg_createtime, f.domain, f.isranreg, f.regsource,
+  f.regsourcename, f.adname, f.siteid, f.sitename, f.siteurl, f.site_delete, f.site_createtime,
+  f.site_creator, f.vip_id, t.top_level AS vip_level, t.first_start AS vip_start_time,
+  t.last_end AS vip_end_time, t.last_modify AS vip_last_modify_time, f.vip_max_free, f.vip_min_free,
+  f.vip_next_level, f.vip_operator, f.dt, f.dn
+FROM firsts f JOIN totals t
+  ON f.uid IS NOT DISTINCT FROM t.uid AND f.dn IS NOT DISTINCT FROM t.dn AND f.dt IS NOT DISTINCT FROM t.dt
+"""
+
+_PAYMENT_VIP = """
+SELECT p.uid, p.paymoney, p.siteid, p.vip_id, v.vip_level, p.dt, p.dn
+FROM dwd_pcentermempaymoney p JOIN dwd_vip_level v ON p.vip_id = v.vip_id AND p.dn = v.dn
+"""
+
+_MEMBER_DAILY_PAYMENT = """
+SELECT uid, SUM(TRY_CAST(paymoney AS DECIMAL(10,4)))::DECIMAL(20,4) AS paymoney,
+  MAX(vip_level) AS vip_level, strftime(try_strptime(dt, '%Y%m%d'), '%Y-%m-%d') AS start_time,
+  '9999-12-31' AS end_time, dn
+FROM payment_vip GROUP BY uid, dn, dt
+"""
+
+_MEMBER_PAYMENT_HISTORY = """
+SELECT uid,
+  (SUM(COALESCE(paymoney, 0)) OVER (PARTITION BY uid, dn ORDER BY start_time
+     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))::DECIMAL(20,4) AS paymoney,
+  vip_level, start_time,
+  LEAD(start_time, 1, '9999-12-31') OVER (PARTITION BY uid, dn ORDER BY start_time) AS end_time, dn
+FROM member_daily_payment
+"""
+
+_TOP3_MEMBER_PAY = """
+SELECT uid, memberlevel, register, appregurl, regsourcename, adname, sitename, vip_level, paymoney,
+  rownum, dt, dn
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY dn, memberlevel, dt
+    ORDER BY paymoney DESC NULLS LAST, uid ASC NULLS LAST)::INTEGER AS rownum
+  FROM (SELECT * REPLACE (TRY_CAST(paymoney AS DECIMAL(10,4)) AS paymoney) FROM dws_member)
+) WHERE rownum <= 3
+"""
+
+
+def _count_by(column: str) -> str:
+    return f"SELECT {column}, COUNT(*) AS num, dt, dn FROM dws_member GROUP BY {column}, dt, dn"
+
+
+_WIDE_STEPS = (*_MEMBER_DETAIL, ("member_wide", _MEMBER_WIDE))
+_PROFILE_STEPS = (*_WIDE_STEPS, ("dws_member", _DWS_MEMBER))
+_PAYMENT_STEPS = (*_MEMBER_DETAIL, ("payment_vip", _PAYMENT_VIP))
+
+MEMBER_WIDE_SQL = compose(_MEMBER_WIDE, *_MEMBER_DETAIL)
+DWS_MEMBER_SQL = compose(_DWS_MEMBER, *_WIDE_STEPS)
+PAYMENT_VIP_SQL = compose(_PAYMENT_VIP, *_MEMBER_DETAIL)
+MEMBER_DAILY_PAYMENT_SQL = compose(_MEMBER_DAILY_PAYMENT, *_PAYMENT_STEPS)
+MEMBER_PAYMENT_HISTORY_SQL = compose(
+    _MEMBER_PAYMENT_HISTORY, *_PAYMENT_STEPS, ("member_daily_payment", _MEMBER_DAILY_PAYMENT)
+)
+MEMBERS_BY_REGURL_SQL = compose(_count_by("appregurl"), *_PROFILE_STEPS)
+MEMBERS_BY_SITE_SQL = compose(_count_by("sitename"), *_PROFILE_STEPS)
+MEMBERS_BY_REGSOURCE_SQL = compose(_count_by("regsourcename"), *_PROFILE_STEPS)
+MEMBERS_BY_AD_SQL = compose(_count_by("adname"), *_PROFILE_STEPS)
+MEMBERS_BY_LEVEL_SQL = compose(_count_by("memberlevel"), *_PROFILE_STEPS)
+MEMBERS_BY_VIP_LEVEL_SQL = compose(_count_by("vip_level"), *_PROFILE_STEPS)
+TOP3_MEMBER_PAY_SQL = compose(_TOP3_MEMBER_PAY, *_PROFILE_STEPS)
