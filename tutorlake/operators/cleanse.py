@@ -126,3 +126,8 @@ def cleanse(lines: DataFrame, spec: TableSpec) -> DataFrame:
         .select(string_fields(F.col("line"), keys).alias("_parsed"))
         .select(*[columns[f.name].alias(f.name) for f in spec.fields])
     )
+
+
+def type_text_columns(df: DataFrame, spec: TableSpec) -> DataFrame:
+    """Type a table whose columns hold the raw text of ``spec``'s columns."""
+    return df.select(*[_typed(F.col(f.name), f).alias(f.name) for f in spec.fields])
