@@ -42,8 +42,12 @@ def dim_lines(spark: SparkSession, base: str, log: str) -> DataFrame:
 
 
 def feed(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """A feed as a batch table (``value``, ``arrived``)."""
-    return read_table(spark, base, name).select("value", "arrived")
+    """A feed as a batch table (``value``, ``arrived``).
+
+    ``arrived`` is stored without a time zone; it is read as an instant in the
+    session time zone (UTC for these jobs), which watermarks and windows need.
+    """
+    return read_table(spark, base, name).select("value", F.col("arrived").cast("timestamp").alias("arrived"))
 
 
 def ip_ranges(spark: SparkSession, base: str) -> DataFrame:
