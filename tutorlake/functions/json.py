@@ -12,36 +12,47 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# A JSON string literal, escapes included.
-_STRING_LITERAL = r'"(?:[^"\\]|\\.)*"'
-# An innermost object or array: brackets with no brackets inside.
-_INNERMOST_GROUP = r"\{[^{}\[\]]*\}|\[[^{}\[\]]*\]"
-# Nested values are reduced this many levels deep before the final shape test.
+# A JSON string literal, escapes included, written as an unrolled loop so the
+# regex engine never backtracks into alternations on long values.
+_STRING_LITERAL = r'"[^"\\]*(?:\\.[^"\\]*)*"'
+# Nested values are accepted this many levels deep inside the object.
 _NESTING_LEVELS = 3
 
 
+def _balanced_content(depth: int) -> str:
+    """Regex for a run of ``.`` and balanced bracket groups nested up to ``depth``."""
+    content = r"\.*"
+    for _ in range(depth):
+        content = rf"(?:\.|\{{{content}\}}|\[{content}\])*"
+    return content
+
+
+_ONE_OBJECT = rf"^\{{{_balanced_content(_NESTING_LEVELS)}\}}$"
+
+
 def trimmed(line: Column) -> Column:
     """The line without leading and trailing white space."""
     return F.regexp_replace(line, r"^\s+|\s+$", "")
 
 
+def shape_signature(line: Column) -> Column:
+    """The line's bracket structure: string literals dropped, white space dropped,
+    and every other run of characters reduced to one ``.``."""
+    no_strings = F.regexp_replace(line, _STRING_LITERAL, "")
+    return F.regexp_replace(F.regexp_replace(no_strings, r"[^{}\[\]\s]+", "."), r"\s+", "")
+
+
 def is_json_object(line: Column) -> Column:
-    """True when the trimmed line is exactly one JSON object.
+    """True when the line, trimmed of white space, is exactly one JSON object.
 
     ``json_object_keys`` proves the text starts with a well-formed object but
-    ignores whatever follows it, so the shape is checked too: with string
-    literals blanked out and nested values folded away, what remains must be a
-    single pair of braces spanning the whole line.
+    ignores whatever follows it, so the shape is checked as well: the line's
+    signature must be one brace pair enclosing everything else. The signature
+    is built in three passes and tested with a single pattern, so every regex
+    runs once per line.
     """
-    text = trimmed(line)
-    shape = F.regexp_replace(text, _STRING_LITERAL, '""')
-    for _ in range(_NESTING_LEVELS):
-        shape = F.regexp_replace(F.regexp_replace(shape, r"^\{", "<"), r"\}$", ">")
-        shape = F.regexp_replace(shape, _INNERMOST_GROUP, "0")
-        shape = F.regexp_replace(F.regexp_replace(shape, r"^<", "{"), r">$", "}")
     return F.coalesce(
-        F.json_object_keys(text).isNotNull() & shape.rlike(r"^\{[^{}\[\]]*\}$"),
-        F.lit(False),
+        F.json_object_keys(line).isNotNull() & shape_signature(line).rlike(_ONE_OBJECT), F.lit(False)
     )
 
 
@@ -50,7 +61,8 @@ def string_fields(line: Column, keys: list[str]) -> Column:
 
     A JSON number comes back as its text and a JSON ``null`` or a missing key as
     null. Reading every key as a string keeps quoted and bare numbers alike;
-    typing happens afterwards with ``try_cast``.
+    typing happens afterwards with ``try_cast``. Surrounding white space is
+    skipped by the parser.
     """
     schema = T.StructType([T.StructField(k, T.StringType()) for k in dict.fromkeys(keys)])
-    return F.from_json(trimmed(line), schema)
+    return F.from_json(line, schema)

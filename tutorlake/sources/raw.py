@@ -31,14 +31,29 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when the scan yields fewer splits than cores.
+
+    Parquet splits only at row groups, and raw text compresses well, so a small
+    table of long lines can arrive as one or two splits; parsing those lines is
+    the expensive step, so they are dealt round-robin to every core first. A
+    large input already has more splits than cores and is left as it is, with
+    no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def log_lines(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Lines of a log table (``line``)."""
-    return read_table(spark, base, name).select("line")
+    return spread(read_table(spark, base, name).select("line"))
 
 
 def dim_lines(spark: SparkSession, base: str, log: str) -> DataFrame:
     """Lines of one dimension in ``dim_log``; the filter is pushed into the scan."""
-    return read_table(spark, base, DIM_LOG).where(F.col("log") == log).select("line")
+    return spread(read_table(spark, base, DIM_LOG).where(F.col("log") == log).select("line"))
 
 
 def feed(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -47,7 +62,7 @@ def feed(spark: SparkSession, base: str, name: str) -> DataFrame:
     ``arrived`` is stored without a time zone; it is read as an instant in the
     session time zone (UTC for these jobs), which watermarks and windows need.
     """
-    return read_table(spark, base, name).select("value", F.col("arrived").cast("timestamp").alias("arrived"))
+    return spread(read_table(spark, base, name).select("value", F.col("arrived").cast("timestamp").alias("arrived")))
 
 
 def ip_ranges(spark: SparkSession, base: str) -> DataFrame:
