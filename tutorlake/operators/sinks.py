@@ -12,6 +12,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SUCCESS_MARKER = "_SUCCESS"
@@ -52,10 +53,14 @@ def write_bucketed(
     """Replace a catalog table with one partitioned, bucketed and sorted on a key.
 
     Later joins on the bucket key read matching buckets side by side, with no
-    shuffle of either input.
+    shuffle of either input. Rows are first clustered by partition and bucket
+    (Spark's bucket id is ``pmod(hash(key), buckets)``), so each partition's
+    bucket is written as one file by one task instead of one file per task.
     """
+    bucket_id = F.pmod(F.hash(F.col(bucket_column)), F.lit(buckets))
     (
-        df.write.mode("overwrite")
+        df.repartition(*[F.col(c) for c in partition_by], bucket_id)
+        .write.mode("overwrite")
         .option("path", path)
         .partitionBy(*partition_by)
         .bucketBy(buckets, bucket_column)
