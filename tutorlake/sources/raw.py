@@ -52,8 +52,12 @@ def log_lines(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 
 def dim_lines(spark: SparkSession, base: str, log: str) -> DataFrame:
-    """Lines of one dimension in ``dim_log``; the filter is pushed into the scan."""
-    return spread(read_table(spark, base, DIM_LOG).where(F.col("log") == log).select("line"))
+    """Lines of one dimension in ``dim_log``; the filter is pushed into the scan.
+
+    The dimension log has a fixed size, and a job parses its dimensions in
+    concurrent stages, so these lines are not spread further.
+    """
+    return read_table(spark, base, DIM_LOG).where(F.col("log") == log).select("line")
 
 
 def feed(spark: SparkSession, base: str, name: str) -> DataFrame:
