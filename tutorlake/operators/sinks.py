@@ -42,6 +42,18 @@ def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> Da
     return spark.read.schema(schema).option("basePath", path).parquet(path)
 
 
+def read_day(
+    spark: SparkSession, path: str, schema: T.StructType, day: str, columns: list[str] | None = None
+) -> DataFrame:
+    """Chosen columns of one day of a table partitioned by ``dt``.
+
+    The day is compared as text, so the filter prunes partition folders
+    (``PartitionFilters``) and only the chosen columns are read.
+    """
+    table = read_partitioned(spark, path, schema).where(F.col("dt") == day)
+    return table.select(*(columns or schema.fieldNames()))
+
+
 def write_bucketed(
     df: DataFrame,
     table: str,

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tutorlake.functions.fields import decimal_value
 from tutorlake.operators.history import OPEN_END, merge_history
-from tutorlake.operators.ranking import top_n_per_group
+from tutorlake.operators.ranking import report_order, top_n_per_group
 from tutorlake.plans import detail
 from tutorlake.plans.detail import DETAIL_SQL
 from tutorlake.plans.reference import compose
@@ -283,7 +283,7 @@ def members_by_vip_level(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def top3_member_pay(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return build_top3_member_pay(dws_member(spark, raw_dir))
+    return report_order(build_top3_member_pay(dws_member(spark, raw_dir)), "memberlevel", "rownum", "dn", "dt")
 
 
 # ---------------------------------------------------------------- reference SQL
