@@ -16,30 +16,33 @@ PLATFORM_NAMES = {"1": "PC", "2": "APP"}
 PLATFORM_OTHER = "Other"
 
 
-def mask_name(name: Column) -> Column:
+def mask_name_sql(v: str) -> str:
     """First character followed by ``xx``; null for a null or empty name."""
-    return F.when(F.length(name) > 0, F.concat(F.substring(name, 1, 1), F.lit("xx")))
+    return f"CASE WHEN length({v}) > 0 THEN concat(substring({v}, 1, 1), 'xx') END"
 
 
-def mask_phone(phone: Column) -> Column:
+def mask_phone_sql(v: str) -> str:
     """Characters 1-3, five stars, characters 8-11; null when under 11 characters."""
-    return F.when(
-        F.length(phone) >= 11,
-        F.concat(F.substring(phone, 1, 3), F.lit("*****"), F.substring(phone, 8, 4)),
-    )
+    return f"CASE WHEN length({v}) >= 11 THEN concat(substring({v}, 1, 3), '*****', substring({v}, 8, 4)) END"
 
 
-def decode(code: Column, names: dict[str, str], other: str) -> Column:
+def password_sql() -> str:
+    return f"'{PASSWORD_MASK}'"
+
+
+def decode_sql(v: str, names: dict[str, str], other: str) -> str:
     """Map codes to labels; anything else, null included, becomes ``other``."""
-    expr = None
-    for key, label in names.items():
-        expr = (F.when(code == key, label) if expr is None else expr.when(code == key, label))
-    return expr.otherwise(other)
+    cases = " ".join(f"WHEN '{code}' THEN '{label}'" for code, label in names.items())
+    return f"CASE {v} {cases} ELSE '{other}' END"
 
 
-def regsource_name(code: Column) -> Column:
-    return decode(code, REGSOURCE_NAMES, REGSOURCE_OTHER)
+def regsource_name_sql(v: str) -> str:
+    return decode_sql(v, REGSOURCE_NAMES, REGSOURCE_OTHER)
 
 
 def platform_name(code: Column) -> Column:
-    return decode(code, PLATFORM_NAMES, PLATFORM_OTHER)
+    """Platform label of a registration-feed code."""
+    expr = None
+    for key, label in PLATFORM_NAMES.items():
+        expr = F.when(code == key, label) if expr is None else expr.when(code == key, label)
+    return expr.otherwise(PLATFORM_OTHER)

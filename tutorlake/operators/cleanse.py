@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tutorlake.functions import fields as tf
@@ -63,7 +63,7 @@ class TableSpec:
 
     ``source`` is a log table name, or ``("dim_log", log)`` for a dimension.
     ``derive`` replaces stored columns with computed ones (masking, decoding);
-    it receives the raw text of every key and returns expressions by name.
+    it receives SQL for the raw text of every column and returns SQL by name.
     """
 
     name: str
@@ -71,29 +71,26 @@ class TableSpec:
     fields: tuple[Field, ...]
     partition_by: tuple[str, ...] = ("dt", "dn")
     read_only_keys: tuple[str, ...] = ()
-    derive: Callable[[dict[str, Column]], dict[str, Column]] | None = field(default=None, compare=False)
+    derive: Callable[[dict[str, str]], dict[str, str]] | None = field(default=None, compare=False)
 
     @property
     def columns(self) -> list[str]:
         return [f.name for f in self.fields]
 
 
-def _raw_value(parsed: Column, spec_field: Field) -> Column:
-    values = [parsed[k] for k in spec_field.json_keys]
-    return values[0] if len(values) == 1 else F.coalesce(*values)
+def _raw_sql(spec_field: Field, struct: str = "_parsed") -> str:
+    """SQL for the field's raw text: the first of its JSON keys present and non-null."""
+    values = [f"{struct}.`{k}`" for k in spec_field.json_keys]
+    return values[0] if len(values) == 1 else f"coalesce({', '.join(values)})"
 
 
-def _typed(raw: Column, spec_field: Field) -> Column:
+def _typed_sql(raw: str, spec_field: Field) -> str:
     if spec_field.kind == "int":
-        return tf.int_or_zero(raw)
+        return tf.int_or_zero_sql(raw)
     if spec_field.kind == "decimal":
-        value = tf.decimal_value(raw, spec_field.precision, spec_field.scale)
-        if spec_field.missing_zero:
-            zero = F.lit(0).cast(f"decimal({spec_field.precision},{spec_field.scale})")
-            value = F.when(raw.isNull(), zero).otherwise(value)
-        return value
+        return tf.decimal_sql(raw, spec_field.precision, spec_field.scale, spec_field.missing_zero)
     if spec_field.kind == "timestamp":
-        return tf.timestamp_value(raw)
+        return tf.timestamp_sql(raw)
     return raw
 
 
@@ -102,32 +99,20 @@ def json_objects(lines: DataFrame, column: str = "line") -> DataFrame:
     return lines.where(is_json_object(F.col(column)))
 
 
-def raw_text(lines: DataFrame, spec: TableSpec) -> DataFrame:
-    """Object lines of ``spec`` with every stored column as its raw text."""
-    keys = [k for f in spec.fields for k in f.json_keys] + list(spec.read_only_keys)
-    parsed = F.col("_parsed")
-    return (
-        json_objects(lines)
-        .select(string_fields(F.col("line"), keys).alias("_parsed"))
-        .select(*[_raw_value(parsed, f).alias(f.name) for f in spec.fields])
-    )
-
-
 def cleanse(lines: DataFrame, spec: TableSpec) -> DataFrame:
     """Typed detail rows of ``spec`` from raw ``line`` rows."""
     keys = [k for f in spec.fields for k in f.json_keys] + list(spec.read_only_keys)
-    parsed = F.col("_parsed")
-    raw = {f.name: _raw_value(parsed, f) for f in spec.fields}
-    columns = {f.name: _typed(raw[f.name], f) for f in spec.fields}
+    raw = {f.name: _raw_sql(f) for f in spec.fields}
+    columns = {f.name: _typed_sql(raw[f.name], f) for f in spec.fields}
     if spec.derive is not None:
         columns.update(spec.derive(raw))
     return (
         json_objects(lines)
         .select(string_fields(F.col("line"), keys).alias("_parsed"))
-        .select(*[columns[f.name].alias(f.name) for f in spec.fields])
+        .selectExpr(*[f"{columns[f.name]} AS `{f.name}`" for f in spec.fields])
     )
 
 
 def type_text_columns(df: DataFrame, spec: TableSpec) -> DataFrame:
     """Type a table whose columns hold the raw text of ``spec``'s columns."""
-    return df.select(*[_typed(F.col(f.name), f).alias(f.name) for f in spec.fields])
+    return df.selectExpr(*[f"{_typed_sql(f'`{f.name}`', f)} AS `{f.name}`" for f in spec.fields])

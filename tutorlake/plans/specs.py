@@ -8,27 +8,24 @@ another name (``webA`` for ``domain``, ``sequnece``, ``createitme``,
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-
-from tutorlake.functions.text import PASSWORD_MASK, mask_name, mask_phone, regsource_name
+from tutorlake.functions.text import mask_name_sql, mask_phone_sql, password_sql, regsource_name_sql
 from tutorlake.operators.cleanse import TableSpec, decimal, integer, text, timestamp
-from pyspark.sql import functions as F
 
 
 def _texts(*names: str):
     return tuple(text(n) for n in names)
 
 
-def _mask_member(raw: dict[str, Column]) -> dict[str, Column]:
+def _mask_member(raw: dict[str, str]) -> dict[str, str]:
     return {
-        "fullname": mask_name(raw["fullname"]),
-        "phone": mask_phone(raw["phone"]),
-        "password": F.lit(PASSWORD_MASK),
+        "fullname": mask_name_sql(raw["fullname"]),
+        "phone": mask_phone_sql(raw["phone"]),
+        "password": password_sql(),
     }
 
 
-def _decode_regsource(raw: dict[str, Column]) -> dict[str, Column]:
-    return {"regsourcename": regsource_name(raw["regsource"])}
+def _decode_regsource(raw: dict[str, str]) -> dict[str, str]:
+    return {"regsourcename": regsource_name_sql(raw["regsource"])}
 
 
 MONEY = (10, 4)

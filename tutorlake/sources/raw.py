@@ -27,8 +27,15 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
+# Declared schemas of the text inputs; reading with them skips schema inference.
+TEXT_SCHEMAS = {**{name: "line string" for name in LOG_TABLES}, DIM_LOG: "log string, line string"}
+
+
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(base, name))
+    reader = spark.read
+    if name in TEXT_SCHEMAS:
+        reader = reader.schema(TEXT_SCHEMAS[name])
+    return reader.parquet(table_path(base, name))
 
 
 def spread(df: DataFrame) -> DataFrame:
