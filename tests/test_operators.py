@@ -165,3 +165,16 @@ def test_read_day_prunes_partitions(spark):
     assert [tuple(r) for r in day.collect()] == [(1, "20190722")]
     plan = day._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(dt" in plan and "ReadSchema: struct<uid:int>" in plan
+
+
+def test_changelog_compaction_keeps_latest_rows(spark):
+    table = KeyedChangelog(tempfile.mkdtemp(prefix="changelog-"), ["province"], jobs.PROVINCE_SCHEMA,
+                           compact_every=2)
+    expected = {}
+    for batch in range(7):
+        rows = [(f"p{batch % 3}", batch), (f"q{batch}", 100 + batch)]
+        expected.update(dict(rows))
+        table.upsert(spark.createDataFrame(rows, "province string, num long"), batch)
+    table.upsert(spark.createDataFrame([("p0", 6), ("q6", 106)], "province string, num long"), 6)
+    assert dict(tuple(r) for r in table.read(spark).collect()) == expected
+    assert sinks.list_versions(spark, table.base_path) == [2, 4, 6]

@@ -5,7 +5,9 @@ only its changed keys, with absolute values, into its own folder named by the
 batch id; the current table is the latest change of every key. A replayed batch
 rewrites its own folder with the same rows, so a retry after a failure changes
 nothing, and each batch writes in proportion to what changed rather than to the
-table's size. ``compact`` folds the log into one snapshot.
+table's size. Every ``compact_every`` batches the current rows are folded
+into a base snapshot, so a read covers one base and the few change sets after
+it.
 
 ``ReplacedTable`` is a small table replaced whole after each batch (a
 leaderboard, a funnel); each batch writes a new version and readers take the
@@ -33,24 +35,43 @@ def update_time() -> Column:
 
 
 class KeyedChangelog:
-    """An upsert table stored as per-batch change sets."""
+    """An upsert table stored as per-batch change sets over a compacted base.
 
-    def __init__(self, root: str, keys: list[str], schema: T.StructType, stamp_update_time: bool = False):
+    Every ``compact_every`` batches the current rows are folded into a base
+    snapshot (``base/v=<batch>``); readers take the newest committed base plus
+    the change sets written after it, so reads never scan the whole history.
+    """
+
+    def __init__(self, root: str, keys: list[str], schema: T.StructType, stamp_update_time: bool = False,
+                 compact_every: int = 100):
         self.root = root.rstrip("/")
         self.keys = keys
         self.schema = schema
         self.stamp_update_time = stamp_update_time
+        self.compact_every = compact_every
 
     @property
     def changes_path(self) -> str:
         return f"{self.root}/changes"
 
+    @property
+    def base_path(self) -> str:
+        return f"{self.root}/base"
+
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Record ``rows`` (absolute values) as the changes of ``batch_id``."""
         out = rows.select(*[F.col(f.name) for f in self.schema.fields])
         if self.stamp_update_time:
             out = out.withColumn(UPDATE_TIME, update_time())
         out.write.mode("overwrite").parquet(f"{self.changes_path}/{BATCH}={batch_id:012d}")
+        if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
+            spark = rows.sparkSession
+            current = self._current(spark, upto=batch_id)
+            sinks.write_snapshot(current, self.base_path, batch_id)
+
+    def _columns(self) -> list[str]:
+        columns = [f.name for f in self.schema.fields]
+        return columns + [UPDATE_TIME] if self.stamp_update_time else columns
 
     def _stored_schema(self) -> T.StructType:
         fields = list(self.schema.fields)
@@ -58,19 +79,39 @@ class KeyedChangelog:
             fields.append(T.StructField(UPDATE_TIME, T.StringType()))
         return T.StructType(fields + [T.StructField(BATCH, T.LongType())])
 
+    def _current(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
+        """Each key's latest row (with its batch id), from the base and later change sets."""
+        stored = self._stored_schema()
+        versions = [v for v in sinks.list_versions(spark, self.base_path) if upto is None or v < upto]
+        parts = []
+        after = -1
+        if versions:
+            after = versions[-1]
+            parts.append(spark.read.schema(stored).parquet(sinks.snapshot_path(self.base_path, after)))
+        fs, path, _ = sinks._fs_and_path(spark, self.changes_path)
+        if fs.exists(path):
+            changes = spark.read.schema(stored).option("basePath", self.changes_path).parquet(self.changes_path)
+            window = F.col(BATCH) > after
+            if upto is not None:
+                window = window & (F.col(BATCH) <= upto)
+            parts.append(changes.where(window))
+        if not parts:
+            return spark.createDataFrame([], stored)
+        union = parts[0]
+        for part in parts[1:]:
+            union = union.unionByName(part)
+        values = [c for c in self._columns() if c not in self.keys] + [BATCH]
+        latest = union.groupBy(*self.keys).agg(
+            F.max_by(F.struct(*[F.col(c) for c in values]), F.col(BATCH)).alias("_latest"))
+        return latest.select(*[F.col(c) if c in self.keys else F.col(f"_latest.{c}").alias(c)
+                               for c in self._columns() + [BATCH]])
+
     def read(self, spark: SparkSession, with_update_time: bool = False) -> DataFrame:
         """The current rows: each key's latest change."""
         columns = [f.name for f in self.schema.fields]
         if self.stamp_update_time and with_update_time:
             columns.append(UPDATE_TIME)
-        fs_root = sinks._fs_and_path(spark, self.changes_path)
-        if not fs_root[0].exists(fs_root[1]):
-            return spark.createDataFrame([], T.StructType([f for f in self._stored_schema().fields if f.name in columns]))
-        changes = spark.read.schema(self._stored_schema()).option("basePath", self.changes_path).parquet(self.changes_path)
-        values = [c for c in columns if c not in self.keys]
-        latest = changes.groupBy(*self.keys).agg(
-            F.max_by(F.struct(*[F.col(c) for c in values]), F.col(BATCH)).alias("_latest"))
-        return latest.select(*[F.col(c) if c in self.keys else F.col(f"_latest.{c}").alias(c) for c in columns])
+        return self._current(spark).select(*columns)
 
     def compact(self, spark: SparkSession, path: str) -> None:
         """Write the current rows as one table at ``path``."""

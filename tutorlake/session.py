@@ -21,6 +21,10 @@ RECOMMENDED_CONF = {
     # Bucketed tables are bucketed on orderid alone, while sales joins also
     # match (dt, dn); this lets the bucketing satisfy the join's distribution.
     "spark.sql.requireAllClusterKeysForCoPartition": "false",
+    # Streaming state (question sets per user, course and point) outgrows
+    # memory at scale; RocksDB keeps it on local disk with checkpointed changes.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
