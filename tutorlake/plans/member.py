@@ -110,13 +110,25 @@ def _payments_with_vips(pays: DataFrame, vips: DataFrame) -> DataFrame:
 
 
 def build_member_wide(members, regs, ads, sites, pays, vips) -> DataFrame:
-    """The literal wide join: one row per member, registration and payment combination."""
+    """The literal wide join: one row per member, registration and payment combination.
+
+    The payment side is the one that can be skewed (one member may hold a large
+    share of all payments), and AQE can split a skewed partition of an inner
+    join but not of the unpreserved side of an outer join. So the left join is
+    written as an inner join with payments plus the members that have none,
+    found against each member's payment key (aggregated in the map tasks).
+    """
     m = _members_with_ads(members, ads)
     r = _registrations_with_sites(regs, sites).withColumnRenamed("uid", "_r_uid").withColumnRenamed("dn", "_r_dn")
     p = _payments_with_vips(pays, vips).withColumnRenamed("uid", "_p_uid").withColumnRenamed("dn", "_p_dn")
-    wide = m.join(r, (m["uid"] == r["_r_uid"]) & (m["dn"] == r["_r_dn"]), "left")
-    wide = wide.join(p, (wide["uid"] == p["_p_uid"]) & (wide["dn"] == p["_p_dn"]), "left")
-    return wide.select(*WIDE_COLUMNS)
+    with_regs = m.join(r, (m["uid"] == r["_r_uid"]) & (m["dn"] == r["_r_dn"]), "left")
+    paid = with_regs.join(p, (with_regs["uid"] == p["_p_uid"]) & (with_regs["dn"] == p["_p_dn"]), "inner")
+    payer_keys = p.select("_p_uid", "_p_dn").distinct()
+    unpaid = with_regs.join(
+        payer_keys, (with_regs["uid"] == payer_keys["_p_uid"]) & (with_regs["dn"] == payer_keys["_p_dn"]), "left_anti")
+    no_payment = [F.lit(None).cast(p.schema[c].dataType).alias(c) for c in ("paymoney", "vip_id", *VIP_COLUMNS)]
+    unpaid = unpaid.select("*", *no_payment)
+    return paid.select(*WIDE_COLUMNS).unionByName(unpaid.select(*WIDE_COLUMNS))
 
 
 def _inputs(spark: SparkSession, raw_dir: str):
