@@ -9,10 +9,16 @@ A job run is for one day (``day='yyyyMMdd'``) or, with ``day=None``, for every
 day at once. Days never mix in any join of the marts, so the all-days run
 writes the same partitions as one run per day, in a single pass over the logs.
 Rerunning a day rewrites the same partitions with the same rows.
+
+Tables of one layer that do not depend on each other are written as concurrent
+Spark jobs: most detail tables come from the small, fixed-size dimension log,
+and one such write alone leaves most of a cluster idle.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,6 +32,9 @@ from tutorlake.session import work_location
 # The day the warehouse jobs were first run for; used by the rewrite check.
 DEFAULT_REWRITE_DAY = "20190722"
 HISTORY_TABLE = "dws_member_zipper"
+# Independent table writes submitted at once.
+CONCURRENT_WRITES = 8
+DAY_PARTS = ("dt", "dn")
 
 
 class Warehouse:
@@ -48,8 +57,17 @@ class Warehouse:
         stored = sinks.read_partitioned(self.spark, self.path(layer, table), like.schema)
         return stored.select(*like.columns)
 
-    def load_detail(self, raw_dir: str, spec: TableSpec) -> DataFrame:
-        return self.write(detail.detail_table(self.spark, raw_dir, spec), "dwd", spec.name, spec.partition_by)
+    def write_many(self, tables: list[tuple[DataFrame, str, str, tuple[str, ...]]]) -> list[DataFrame]:
+        """Write independent tables as concurrent jobs; returns the stored tables in order."""
+        with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES) as pool:
+            futures = [pool.submit(self.write, df, layer, table, partition_by)
+                       for df, layer, table, partition_by in tables]
+            return [f.result() for f in futures]
+
+    def load_details(self, raw_dir: str, table_specs) -> list[DataFrame]:
+        """Cleanse and write several detail tables; returns the stored tables in order."""
+        return self.write_many([(detail.detail_table(self.spark, raw_dir, spec), "dwd", spec.name, spec.partition_by)
+                                for spec in table_specs])
 
 
 def _on_day(df: DataFrame, day: str | None) -> DataFrame:
@@ -61,7 +79,7 @@ def _on_day(df: DataFrame, day: str | None) -> DataFrame:
 def run_member_mart(spark: SparkSession, raw_dir: str, warehouse: str, day: str | None = None) -> DataFrame:
     """Member mart for ``day`` (or all days); returns the top-3 payer report, all days."""
     wh = Warehouse(spark, warehouse)
-    members, regs, ads, sites, pays, vips = (wh.load_detail(raw_dir, spec) for spec in S.MEMBER_SPECS)
+    members, regs, ads, sites, pays, vips = wh.load_details(raw_dir, S.MEMBER_SPECS)
 
     profiles = member.build_dws_member(_on_day(members, day), regs, ads, sites, pays, vips)
     profiles = wh.write(profiles, "dws", "dws_member")
@@ -73,10 +91,10 @@ def run_member_mart(spark: SparkSession, raw_dir: str, warehouse: str, day: str
     merged = member.merge_payment_history(stored, daily)
     sinks.write_snapshot(merged, history_root, sinks.next_version(spark, history_root), partition_by=("dn",))
 
-    for table, column in member.COUNT_REPORTS.items():
-        wh.write(member.count_members_by(profiles, column), "ads", table)
-    top3 = wh.write(member.build_top3_member_pay(profiles), "ads", "ads_register_top3memberpay")
-    return top3
+    reports = [(member.count_members_by(profiles, column), "ads", table, DAY_PARTS)
+               for table, column in member.COUNT_REPORTS.items()]
+    reports.append((member.build_top3_member_pay(profiles), "ads", "ads_register_top3memberpay", DAY_PARTS))
+    return wh.write_many(reports)[-1]
 
 
 HISTORY_SCHEMA = T.StructType([
@@ -102,29 +120,33 @@ def member_mart(spark: SparkSession, raw_dir: str) -> DataFrame:
 def run_quiz_mart(spark: SparkSession, raw_dir: str, warehouse: str, day: str | None = None) -> DataFrame:
     """Quiz mart for ``day`` (or all days); returns the pass-rate report, all days."""
     wh = Warehouse(spark, warehouse)
-    d = {spec.name: _on_day(wh.load_detail(raw_dir, spec), day) for spec in S.QUIZ_SPECS}
-    chapter = wh.write(quiz.build_dws_qz_chapter(d["dwd_qz_chapter"], d["dwd_qz_chapter_list"], d["dwd_qz_point"],
-                                                 d["dwd_qz_point_question"]), "dws", "dws_qz_chapter")
-    course = wh.write(quiz.build_dws_qz_course(d["dwd_qz_site_course"], d["dwd_qz_course"],
-                                               d["dwd_qz_course_edusubject"]), "dws", "dws_qz_course")
-    major = wh.write(quiz.build_dws_qz_major(d["dwd_qz_major"], d["dwd_qz_website"], d["dwd_qz_business"]),
-                     "dws", "dws_qz_major")
-    paper = wh.write(quiz.build_dws_qz_paper(d["dwd_qz_paper_view"], d["dwd_qz_center_paper"], d["dwd_qz_center"],
-                                             d["dwd_qz_paper"]), "dws", "dws_qz_paper")
-    question = wh.write(quiz.build_dws_qz_question(d["dwd_qz_question"], d["dwd_qz_question_type"]),
-                        "dws", "dws_qz_question")
-    wide = quiz.build_user_paper_detail(d["dwd_qz_member_paper_question"], _on_day(course, day),
-                                        _on_day(chapter, day), _on_day(major, day), _on_day(paper, day),
-                                        _on_day(question, day))
+    stored = wh.load_details(raw_dir, S.QUIZ_SPECS)
+    d = {spec.name: _on_day(table, day) for spec, table in zip(S.QUIZ_SPECS, stored)}
+    chapter, course, major, paper, question = (_on_day(t, day) for t in wh.write_many([
+        (quiz.build_dws_qz_chapter(d["dwd_qz_chapter"], d["dwd_qz_chapter_list"], d["dwd_qz_point"],
+                                   d["dwd_qz_point_question"]), "dws", "dws_qz_chapter", DAY_PARTS),
+        (quiz.build_dws_qz_course(d["dwd_qz_site_course"], d["dwd_qz_course"], d["dwd_qz_course_edusubject"]),
+         "dws", "dws_qz_course", DAY_PARTS),
+        (quiz.build_dws_qz_major(d["dwd_qz_major"], d["dwd_qz_website"], d["dwd_qz_business"]),
+         "dws", "dws_qz_major", DAY_PARTS),
+        (quiz.build_dws_qz_paper(d["dwd_qz_paper_view"], d["dwd_qz_center_paper"], d["dwd_qz_center"],
+                                 d["dwd_qz_paper"]), "dws", "dws_qz_paper", DAY_PARTS),
+        (quiz.build_dws_qz_question(d["dwd_qz_question"], d["dwd_qz_question_type"]),
+         "dws", "dws_qz_question", DAY_PARTS),
+    ]))
+    wide = quiz.build_user_paper_detail(d["dwd_qz_member_paper_question"], course, chapter, major, paper, question)
     rows = _on_day(wh.write(wide, "dws", "dws_user_paper_detail"), day)
 
-    wh.write(quiz.build_paper_avg_score_time(rows), "ads", "ads_paper_avgtimeandscore")
-    wh.write(quiz.build_paper_score_range(rows), "ads", "ads_paper_maxdetail")
-    wh.write(quiz.build_paper_top3(rows), "ads", "ads_top3_userdetail")
-    wh.write(quiz.build_paper_bottom3(rows), "ads", "ads_low3_userdetail")
-    wh.write(quiz.build_paper_score_segments(rows), "ads", "ads_paper_scoresegment_user")
-    wh.write(quiz.build_question_accuracy(rows), "ads", "ads_user_question_detail")
-    return wh.write(quiz.build_paper_pass_rate(rows), "ads", "ads_user_paper_detail")
+    reports = wh.write_many([
+        (quiz.build_paper_avg_score_time(rows), "ads", "ads_paper_avgtimeandscore", DAY_PARTS),
+        (quiz.build_paper_score_range(rows), "ads", "ads_paper_maxdetail", DAY_PARTS),
+        (quiz.build_paper_top3(rows), "ads", "ads_top3_userdetail", DAY_PARTS),
+        (quiz.build_paper_bottom3(rows), "ads", "ads_low3_userdetail", DAY_PARTS),
+        (quiz.build_paper_score_segments(rows), "ads", "ads_paper_scoresegment_user", DAY_PARTS),
+        (quiz.build_question_accuracy(rows), "ads", "ads_user_question_detail", DAY_PARTS),
+        (quiz.build_paper_pass_rate(rows), "ads", "ads_user_paper_detail", DAY_PARTS),
+    ])
+    return reports[-1]
 
 
 def quiz_mart(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -137,7 +159,7 @@ def run_sales_mart(spark: SparkSession, raw_dir: str, warehouse: str, day: str |
                    strategy: str = "plain") -> DataFrame:
     """Sales mart for ``day`` (or all days) by ``strategy``; returns the order detail, all days."""
     wh = Warehouse(spark, warehouse)
-    courses, pays, cart = (wh.load_detail(raw_dir, spec) for spec in S.SALES_SPECS)
+    courses, pays, cart = wh.load_details(raw_dir, S.SALES_SPECS)
     if strategy == "bucketed":
         database = f"tutorlake_{abs(hash(wh.root)) % 10**10}"
         cart_table, pay_table = sales.write_cluster_tables(spark, raw_dir, database, wh.path("dwd", "clustered"))
@@ -161,7 +183,7 @@ def rewrite_day(spark: SparkSession, raw_dir: str, warehouse: str, day: str) ->
     partitions the day holds.
     """
     wh = Warehouse(spark, warehouse)
-    members = wh.load_detail(raw_dir, S.DWD_MEMBER)
+    members, = wh.load_details(raw_dir, [S.DWD_MEMBER])
     fresh = detail.dwd_member(spark, raw_dir).where(F.col("dt") == day)
     wh.write(fresh, "dwd", S.DWD_MEMBER.name)
     return wh.read("dwd", S.DWD_MEMBER.name, members)
