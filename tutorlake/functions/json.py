@@ -28,6 +28,9 @@ def _balanced_content(depth: int) -> str:
 
 
 _ONE_OBJECT = rf"^\{{{_balanced_content(_NESTING_LEVELS)}\}}$"
+# One object with no nested values, string literals allowed to hold brackets;
+# unrolled so a match needs no backtracking and allocates nothing.
+_FLAT_OBJECT = r'^\s*\{[^{}\[\]"]*(?:"[^"\\]*(?:\\.[^"\\]*)*"[^{}\[\]"]*)*\}\s*$'
 
 
 def trimmed(line: Column) -> Column:
@@ -47,13 +50,12 @@ def is_json_object(line: Column) -> Column:
 
     ``json_object_keys`` proves the text starts with a well-formed object but
     ignores whatever follows it, so the shape is checked as well: the line's
-    signature must be one brace pair enclosing everything else. The signature
-    is built in three passes and tested with a single pattern, so every regex
-    runs once per line.
+    signature must be one brace pair enclosing everything else. Most lines are
+    flat objects, recognised by one pattern match; the signature, built in
+    three passes, is needed only for the rest.
     """
-    return F.coalesce(
-        F.json_object_keys(line).isNotNull() & shape_signature(line).rlike(_ONE_OBJECT), F.lit(False)
-    )
+    shape = line.rlike(_FLAT_OBJECT) | shape_signature(line).rlike(_ONE_OBJECT)
+    return F.coalesce(F.json_object_keys(line).isNotNull() & shape, F.lit(False))
 
 
 def string_fields(line: Column, keys: list[str]) -> Column:
