@@ -15,7 +15,7 @@ STRATEGIES = {
 
 @pytest.mark.parametrize("size", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(STRATEGIES))
-def test_strategy_matches_reference(spark, size, name):
+def test_strategy_matches_reference_sql(spark, size, name):
     folder = data_dir(size)
     df = STRATEGIES[name](spark, folder)
     assert df.columns == sales.DETAIL_COLUMNS
