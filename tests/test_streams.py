@@ -52,3 +52,17 @@ def test_approx_distinct_questions_within_ten_percent(spark):
     worst = joined.select(F.max(F.abs(F.col("approx_questions") - F.col("exact")) / F.col("exact"))).first()[0]
     assert worst <= 0.1
     assert joined.where((F.col("exact") == 1) & (F.col("approx_questions") != 1.0)).count() == 0
+
+
+def test_closed_windows_are_final_counts(spark):
+    from tutorlake.streaming import jobs
+    folder = data_dir("odd")
+    locations = Q.replay_feed(spark, Q.raw.feed(spark, folder, "register_feed"), "register_feed",
+                              Q._catch_up(jobs.start_register_stream))
+    tables = jobs.RegisterTables(locations)
+    closed = tables.closed_windows.read(spark)
+    every = tables.windows.read(spark)
+    assert closed.count() > 0
+    assert closed.exceptAll(every).count() == 0
+    latest_end = every.agg(F.max("window_end")).first()[0]
+    assert closed.where(F.col("window_end") > latest_end).count() == 0

@@ -5,8 +5,10 @@ which works on a batch table and a stream alike; the ``start_*`` functions wire
 those into streaming queries with checkpoints and serving-table sinks.
 
 * Registrations: running totals per platform (update mode, state per platform)
-  and counts in 60-second windows sliding every 6 seconds on the arrival time
-  (update mode with a watermark, so state for closed windows is dropped).
+  and counts in 60-second windows sliding every 6 seconds on the arrival time:
+  one query keeps every window's count up to date (update mode), another emits
+  each window once the watermark closes it (append mode); both drop the state
+  of closed windows.
 * Knowledge points: one streaming aggregate per user, course and point feeds
   both the question history and the mastery table. Distinct questions are kept
   as a set in the state store (use the RocksDB state store at scale: this state
@@ -92,8 +94,12 @@ SLIDING_SCHEMA = T.StructType([
 class RegisterTables:
     def __init__(self, locations: StreamLocations):
         self.totals = KeyedChangelog(locations.table("register_running_total"), ["app_name"], RUNNING_TOTAL_SCHEMA)
+        # Every window with its count so far, updated as records arrive.
         self.windows = KeyedChangelog(locations.table("register_sliding_count"), ["window_start", "app_name"],
                                       SLIDING_SCHEMA)
+        # Windows the watermark has closed, each written once with its final count.
+        self.closed_windows = KeyedChangelog(locations.table("register_closed_windows"),
+                                             ["window_start", "app_name"], SLIDING_SCHEMA)
 
 
 def start_register_stream(feed: DataFrame, locations: StreamLocations, trigger: dict = LIVE_TRIGGER,
@@ -104,6 +110,8 @@ def start_register_stream(feed: DataFrame, locations: StreamLocations, trigger:
         _start(running_totals(parsed), "register_running_total", locations, "update", tables.totals.upsert, trigger),
         _start(sliding_counts(parsed, watermark=watermark), "register_sliding_count", locations, "update",
                tables.windows.upsert, trigger),
+        _start(sliding_counts(parsed, watermark=watermark), "register_closed_windows", locations, "append",
+               tables.closed_windows.upsert, trigger),
     ]
     if preview:
         queries.append(running_totals(parsed).writeStream.outputMode("complete").format("console")
