@@ -57,3 +57,9 @@ def test_salted_spreads_one_course_over_salts(spark):
     assert joined.where(F.col("name") == "one").count() == 1000
     spread = left.select(F.pmod(F.xxhash64("v"), F.lit(10)).alias("s")).distinct().count()
     assert spread == 10
+
+
+@pytest.mark.parametrize("size", ["sf0.01", "odd"])
+def test_course_cart_share(spark, size):
+    folder = data_dir(size)
+    assert_same_rows(sales.course_cart_share(spark, folder), duckdb_over(folder), sales.COURSE_CART_SHARE_SQL)

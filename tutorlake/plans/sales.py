@@ -23,6 +23,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tutorlake.functions.numeric import ratio_half_up
 from tutorlake.operators.cleanse import type_text_columns
 from tutorlake.operators.joins import bounded_broadcast, salted_left_join
 from tutorlake.operators.sinks import write_bucketed
@@ -88,6 +89,24 @@ def build_sale_detail_bucketed(cart_cluster: DataFrame, pay_cluster: DataFrame,
     return paid.join(course, COURSE_KEYS, "left").select(*DETAIL_COLUMNS)
 
 
+def build_course_cart_share(cart: DataFrame) -> DataFrame:
+    """Cart lines per course, day and tenant, with the course's share of that day's and tenant's lines.
+
+    Shows which courses the salted strategy has to spread. Both counts are
+    aggregated in the map tasks; the per-day totals are one row per day and
+    tenant.
+    """
+    counts = cart.groupBy("courseid", "dt", "dn").agg(F.count(F.lit(1)).alias("lines"))
+    totals = cart.groupBy("dt", "dn").agg(F.count(F.lit(1)).alias("_day_lines"))
+    joined = counts.join(totals, ["dt", "dn"])
+    share = ratio_half_up(F.col("lines"), F.col("_day_lines"), 4, 5)
+    return joined.select("courseid", "lines", share.alias("share"), "dt", "dn")
+
+
+def course_cart_share(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return build_course_cart_share(detail.dwd_course_shopping_cart(spark, raw_dir))
+
+
 # ---------------------------------------------------------------- bucketed tables
 
 def write_cluster_tables(spark: SparkSession, raw_dir: str, database: str, location: str) -> tuple[str, str]:
@@ -165,3 +184,12 @@ SALE_DETAIL_SQL = compose(
 )
 DWD_COURSE_PAY_CLUSTER_SQL = DETAIL_SQL["dwd_course_pay_cluster"]
 DWD_COURSE_SHOPPING_CART_CLUSTER_SQL = DETAIL_SQL["dwd_course_shopping_cart_cluster"]
+
+_COURSE_CART_SHARE = """
+SELECT courseid, lines,
+  (CAST((20000 * lines + day_lines) // (2 * day_lines) AS DECIMAL(18,0)) * 0.0001)::DECIMAL(5,4) AS share, dt, dn
+FROM (SELECT courseid, dt, dn, COUNT(*) AS lines, SUM(COUNT(*)) OVER (PARTITION BY dt, dn) AS day_lines
+      FROM dwd_course_shopping_cart GROUP BY courseid, dt, dn)
+"""
+
+COURSE_CART_SHARE_SQL = compose(_COURSE_CART_SHARE, ("dwd_course_shopping_cart", DETAIL_SQL["dwd_course_shopping_cart"]))
