@@ -8,7 +8,7 @@ built-in expression, so the checks run inside whole-stage code generation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -45,26 +45,49 @@ def shape_signature(line: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(no_strings, r"[^{}\[\]\s]+", "."), r"\s+", "")
 
 
+CORRUPT = "_corrupt_record"
+# Strict JSON: a malformed object lands in the corrupt-record field.
+PARSE_OPTIONS = {
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": CORRUPT,
+    "allowNonNumericNumbers": "false",
+    "allowSingleQuotes": "false",
+}
+
+
+def object_schema(keys: list[str]) -> T.StructType:
+    """Every key as text, plus the corrupt-record field."""
+    fields = [T.StructField(k, T.StringType()) for k in dict.fromkeys(keys)]
+    return T.StructType(fields + [T.StructField(CORRUPT, T.StringType())])
+
+
+def _one_object(parsed: Column, line: Column) -> Column:
+    shape = line.rlike(_FLAT_OBJECT) | shape_signature(line).rlike(_ONE_OBJECT)
+    return F.coalesce(parsed.isNotNull() & parsed[CORRUPT].isNull() & shape, F.lit(False))
+
+
 def is_json_object(line: Column) -> Column:
     """True when the line, trimmed of white space, is exactly one JSON object.
 
-    ``json_object_keys`` proves the text starts with a well-formed object but
-    ignores whatever follows it, so the shape is checked as well: the line's
-    signature must be one brace pair enclosing everything else. Most lines are
-    flat objects, recognised by one pattern match; the signature, built in
-    three passes, is needed only for the rest.
+    The parser proves the text starts with a well-formed object (anything else
+    fills the corrupt-record field) but ignores whatever follows it, so the
+    shape is checked as well: the line's signature must be one brace pair
+    enclosing everything else. Most lines are flat objects, recognised by one
+    pattern match; the signature, built in three passes, is needed only for
+    the rest.
     """
-    shape = line.rlike(_FLAT_OBJECT) | shape_signature(line).rlike(_ONE_OBJECT)
-    return F.coalesce(F.json_object_keys(line).isNotNull() & shape, F.lit(False))
+    return _one_object(F.from_json(line, object_schema([]), PARSE_OPTIONS), line)
 
 
-def string_fields(line: Column, keys: list[str]) -> Column:
-    """Parse the line once into a struct of the given keys, every value as text.
+def parse_json_objects(df: DataFrame, column: str, keys: list[str], carry: list[str] = ()) -> DataFrame:
+    """Rows whose ``column`` is exactly one JSON object, parsed once into ``_parsed``.
 
-    A JSON number comes back as its text and a JSON ``null`` or a missing key as
-    null. Reading every key as a string keeps quoted and bare numbers alike;
-    typing happens afterwards with ``try_cast``. Surrounding white space is
-    skipped by the parser.
+    ``_parsed`` holds every key as text (a JSON number as its text, a JSON null
+    or a missing key as null); typing happens afterwards with ``try_cast``.
+    The parse is emitted through a one-row generator so the validity filter
+    reads its result instead of parsing the line a second time. ``carry``
+    columns are kept alongside.
     """
-    schema = T.StructType([T.StructField(k, T.StringType()) for k in dict.fromkeys(keys)])
-    return F.from_json(line, schema)
+    parsed = F.from_json(F.col(column), object_schema(keys), PARSE_OPTIONS).alias("_parsed")
+    rows = df.select(F.inline(F.array(F.struct(*[F.col(c) for c in carry], F.col(column).alias("_line"), parsed))))
+    return rows.where(_one_object(F.col("_parsed"), F.col("_line"))).drop("_line")

@@ -1,9 +1,9 @@
 """Declarative cleansing of raw JSON lines into typed detail rows.
 
 A ``TableSpec`` lists the stored columns in order, each with its type and the
-JSON keys it is read from. ``cleanse`` drops lines that are not exactly one JSON
-object, parses each remaining line once with every value as text, and types the
-values column by column. It is a narrow transformation: no shuffle, and the
+JSON keys it is read from. ``cleanse`` parses each line once with every value
+as text, drops lines that are not exactly one JSON object, and types the values
+column by column. It is a narrow transformation: no shuffle, and the
 whole chain stays inside one code-generated stage.
 """
 
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tutorlake.functions import fields as tf
-from tutorlake.functions.json import is_json_object, string_fields
+from tutorlake.functions.json import is_json_object, parse_json_objects
 
 
 @dataclass(frozen=True)
@@ -106,11 +106,8 @@ def cleanse(lines: DataFrame, spec: TableSpec) -> DataFrame:
     columns = {f.name: _typed_sql(raw[f.name], f) for f in spec.fields}
     if spec.derive is not None:
         columns.update(spec.derive(raw))
-    return (
-        json_objects(lines)
-        .select(string_fields(F.col("line"), keys).alias("_parsed"))
-        .selectExpr(*[f"{columns[f.name]} AS `{f.name}`" for f in spec.fields])
-    )
+    return parse_json_objects(lines, "line", keys).selectExpr(
+        *[f"{columns[f.name]} AS `{f.name}`" for f in spec.fields])
 
 
 def type_text_columns(df: DataFrame, spec: TableSpec) -> DataFrame:

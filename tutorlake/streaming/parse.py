@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tutorlake.functions.fields import strict_int
-from tutorlake.functions.json import is_json_object, string_fields
+from tutorlake.functions.json import parse_json_objects
 from tutorlake.functions.text import platform_name
 
 PAGE_KEYS = ["uid", "app_id", "device_id", "ip", "last_page_id", "page_id", "next_page_id"]
@@ -50,9 +50,8 @@ def parse_quiz(feed: DataFrame) -> DataFrame:
 
 def parse_page(feed: DataFrame) -> DataFrame:
     """Page views from JSON objects; all three page ids must be whole numbers."""
-    objects = feed.where(is_json_object(F.col("value")))
-    parsed = objects.select(string_fields(F.col("value"), PAGE_KEYS).alias("_j"), "arrived")
-    text = {k: F.coalesce(F.col("_j")[k], F.lit("")) for k in PAGE_KEYS}
+    parsed = parse_json_objects(feed, "value", PAGE_KEYS, carry=["arrived"])
+    text = {k: F.coalesce(F.col("_parsed")[k], F.lit("")) for k in PAGE_KEYS}
     typed = parsed.select(
         text["uid"].alias("uid"),
         text["app_id"].alias("app_id"),
