@@ -41,21 +41,8 @@ def strict_int(text: Column) -> Column:
     return F.when(text.rlike(_WHOLE_NUMBER), text.try_cast("int"))
 
 
-def int_or_zero(text: Column) -> Column:
-    """A whole number; missing, null or empty gives 0, other text null."""
-    return F.when(text.isNull() | (text == ""), F.lit(0)).otherwise(strict_int(text))
-
 
 def decimal_value(text: Column, precision: int, scale: int) -> Column:
     """Text read as a number, rounded half-up to ``scale``; null if it does not fit."""
     return text.try_cast(f"decimal({precision},{scale})")
 
-
-def timestamp_value(text: Column) -> Column:
-    """A ``yyyy-MM-dd HH:mm:ss`` time; anything else gives null."""
-    return F.try_to_timestamp(text, F.lit(TIME_FORMAT))
-
-
-def day_to_date_text(dt: Column) -> Column:
-    """``yyyyMMdd`` day as ``yyyy-MM-dd`` text."""
-    return F.date_format(F.to_date(dt, "yyyyMMdd"), "yyyy-MM-dd")

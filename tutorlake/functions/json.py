@@ -33,10 +33,6 @@ _ONE_OBJECT = rf"^\{{{_balanced_content(_NESTING_LEVELS)}\}}$"
 _FLAT_OBJECT = r'^\s*\{[^{}\[\]"]*(?:"[^"\\]*(?:\\.[^"\\]*)*"[^{}\[\]"]*)*\}\s*$'
 
 
-def trimmed(line: Column) -> Column:
-    """The line without leading and trailing white space."""
-    return F.regexp_replace(line, r"^\s+|\s+$", "")
-
 
 def shape_signature(line: Column) -> Column:
     """The line's bracket structure: string literals dropped, white space dropped,

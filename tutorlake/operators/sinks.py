@@ -9,8 +9,6 @@ handing it to one writer.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -134,7 +132,3 @@ def latest_snapshot(
 def next_version(spark: SparkSession, root: str) -> int:
     versions = list_versions(spark, root)
     return versions[-1] + 1 if versions else 0
-
-
-def unique_name(prefix: str) -> str:
-    return f"{prefix}_{uuid.uuid4().hex[:10]}"

@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tutorlake.operators import sinks
-from tutorlake.operators.cleanse import TableSpec
 from tutorlake.plans import detail, member, quiz, sales
 from tutorlake.plans import specs as S
 from tutorlake.session import work_location
