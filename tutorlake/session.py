@@ -8,6 +8,7 @@ can read them back.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -38,8 +39,9 @@ def configure(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint directory named by the session.
 
-    Raises if the session names none: a machine-local fallback would break as
-    soon as tasks run on more than one host.
+    A cluster session must name one: a machine-local folder would break as soon
+    as tasks run on more than one host. A local-mode session without one gets a
+    new temporary folder.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
@@ -48,6 +50,10 @@ def checkpoint_root(spark: SparkSession) -> str:
         if root:
             sc.setCheckpointDir(root)
             root = sc.getCheckpointDir() or root
+    if not root and sc.master.startswith("local"):
+        # A single-machine session has no shared storage to lose: use a fresh local folder.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tutorlake-checkpoints-"))
+        root = sc.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage "
