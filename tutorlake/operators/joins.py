@@ -57,7 +57,7 @@ def range_lookup(
     end: str,
     prefix_bits: int = 16,
     width_bits: int = 32,
-    broadcast_max_rows: int = 2_000_000,
+    broadcast_max_rows: int = 1_000_000,
 ) -> DataFrame:
     """``rows`` LEFT JOIN the range of ``ranges`` with ``start <= number <= end``.
 

@@ -41,8 +41,9 @@ DETAIL_COLUMNS = ["courseid", *COURSE_FIELDS, "orderid", "cart_discount", "sellm
                   "pay_discount", "paymoney", "pay_createtime", "dt", "dn"]
 SALTS = 100
 BUCKETS = 10
-# Course rows beyond which the broadcast strategy falls back to a shuffle join.
-BROADCAST_MAX_COURSES = 5_000_000
+# Course rows (about 200 bytes each) beyond which the broadcast strategy falls
+# back to a shuffle join.
+BROADCAST_MAX_COURSES = 500_000
 
 
 def _cart(cart: DataFrame) -> DataFrame:
