@@ -9,11 +9,11 @@ therefore elected only where documents can be close at all:
 2. The others are ordered by how rare their shingles are. Each rare shingle that
    several documents share elects the smallest of them as pivot, and all of them
    join the pivot's region. Two similar documents always meet in some region.
-3. The distance of every member to the pivot links those within the bound. In a
-   region that still holds several components, a further pivot is compared with
-   the members that the triangle inequality leaves (their distances to the first
-   pivot differ by no more than the bound), and so on.
-4. What is left of such a region is compared directly, within the same windows.
+3. The distance of every member to the pivot links those within the bound. A
+   region that still holds several components is cut into rings of that width. By
+   the triangle inequality only members of one ring or of neighbouring ones can be
+   similar, so each is copied to its own ring and the next, and rings join exactly.
+   Rings are dealt to blocks of bounded size.
 
 No step lists the pairs of a group of copies: equal sets are one member, and near
 copies link to their pivot. No cap or sample is used; the result is exact.
@@ -24,6 +24,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from hashlib import blake2b
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,8 +34,8 @@ from tutorlake.llm.components import connected_components
 from tutorlake.llm.shingles import word_shingle_sets
 from tutorlake.llm.tables import keep, read
 
-#: Further pivots that a region with several components gets before its rest is compared directly.
-FURTHER_PIVOTS = 3
+#: Members of a ring that a task compares with as many others at once.
+BLOCK = 400
 
 
 class _Bound:
@@ -125,19 +126,44 @@ def _compare(pairs: DataFrame, full: DataFrame, bound: _Bound) -> DataFrame:
                       bound.similar(F.col("shared"), F.col("n_a"), F.col("n_b")).alias("similar"))
 
 
-def _with_components(members: DataFrame, links: DataFrame) -> DataFrame:
-    """Members of the regions that hold several components, each with its own."""
+def _mixed_regions(met: DataFrame, links: DataFrame) -> DataFrame:
+    """(pivot, doc_id, distance, component): the members of regions that hold several components."""
+    pivots = met.select(F.col("b").alias("pivot"), F.col("b").alias("doc_id"), F.lit(0.0).alias("distance")).distinct()
+    members = met.select(F.col("b").alias("pivot"), F.col("a").alias("doc_id"), "distance").unionByName(pivots)
     found = connected_components(links).select(F.col("node").alias("doc_id"), "component")
-    named = keep(members.drop("component").join(found, "doc_id", "left")
-                 .withColumn("component", F.coalesce("component", "doc_id")), "region-members")
+    named = keep(members.join(found, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id")), "region-members")
     mixed = named.groupBy("pivot").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     return named.join(mixed.where("low < high").select("pivot"), "pivot")
 
 
-def _within_window(bound: _Bound) -> Column:
-    """Whether members x and y of a region can be similar, by distance to the pivot and by size."""
-    return F.expr(f"x.component <> y.component and abs(x.distance - y.distance) <= {bound.distance + 1e-9}"
-                  f" and 100 * least(x.n, y.n) >= {bound.percent} * greatest(x.n, y.n)")
+def _compare_rings(percent: int):
+    def run(group: pa.Table) -> pa.Table:
+        """Links between the members of two blocks of a ring, one for each member that has any."""
+        ids, component, n = (group.column(c).to_numpy() for c in ("doc_id", "component", "n"))
+        tokens = group.column("tokens").combine_chunks()
+        owner = np.repeat(np.arange(len(ids)), n)
+        _, token, uses = np.unique(tokens.flatten().to_numpy(), return_inverse=True, return_counts=True)
+        common = uses[token] > 1  # a token of one member adds nothing
+        owner, token = owner[common], np.unique(token[common], return_inverse=True)[1]
+        order = np.argsort(token, kind="stable")
+        owner, token = owner[order], token[order]
+        shared = np.zeros((len(ids), len(ids)), dtype=np.float32)
+        last = int(token[-1]) + 1 if len(token) else 0
+        for start in range(0, last, 2048):
+            low, high = np.searchsorted(token, [start, start + 2048])
+            held = np.zeros((len(ids), 2048), dtype=np.float32)
+            held[owner[low:high], token[low:high] - start] = 1
+            shared += held @ held.T
+        shared = shared.astype(np.int64)
+        linked = (100 * shared >= percent * (n[:, None] + n[None, :] - shared)) & (component[:, None] != component[None, :])
+        label = np.arange(len(ids))
+        while True:  # the first member that links reach
+            least = np.minimum(label, np.where(linked, label[None, :], len(ids)).min(axis=1))
+            if (least == label).all():
+                break
+            label = least
+        return pa.table({"a": ids[label != np.arange(len(ids))], "b": ids[label][label != np.arange(len(ids))]})
+    return run
 
 
 def _links(full: DataFrame, bound: _Bound) -> DataFrame:
@@ -145,31 +171,17 @@ def _links(full: DataFrame, bound: _Bound) -> DataFrame:
     regions = _regions(full, bound).select(F.col("doc_id").alias("a"), F.col("pivot").alias("b"))
     met = keep(_compare(regions, full, bound), "pivot-distances")
     links = met.where("similar").select("a", "b")
-    pivots = met.select(F.col("b").alias("pivot"), F.col("b").alias("doc_id"), F.col("n_b").alias("n"),
-                        F.lit(0.0).alias("distance"), F.lit(True).alias("compared")).distinct()
-    members = met.select(F.col("b").alias("pivot"), F.col("a").alias("doc_id"), F.col("n_a").alias("n"), "distance",
-                         F.lit(False).alias("compared")).unionByName(pivots)
-    members = _with_components(members, links)
-    for _ in range(FURTHER_PIVOTS):
-        # The next pivot comes from a component of the region that has had none.
-        seen = members.where("compared").select("pivot", "component").distinct()
-        chosen = (members.join(seen, ["pivot", "component"], "left_anti")
-                  .groupBy("pivot").agg(F.min_by(F.struct("doc_id", "n", "distance", "component"), "doc_id").alias("y"))
-                  .select("pivot", "y.*"))
-        chosen = keep(chosen, "further-pivots")
-        if chosen.isEmpty():
-            break
-        pairs = (members.alias("x").join(chosen.alias("y"), F.expr("x.pivot = y.pivot") & _within_window(bound))
-                 .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct())
-        found = keep(_compare(pairs, full, bound).where("similar").select("a", "b"), "links")
-        links = links.unionByName(found)
-        members = members.join(chosen.select("pivot", "doc_id", F.lit(True).alias("now")), ["pivot", "doc_id"], "left")
-        members = members.withColumn("compared", F.col("compared") | F.coalesce("now", F.lit(False))).drop("now")
-        members = _with_components(members, links)
-    rest = (members.alias("x").join(members.alias("y"), F.expr(
-        "x.pivot = y.pivot and x.doc_id < y.doc_id and not x.compared and not y.compared") & _within_window(bound))
-        .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct())
-    return links.unionByName(_compare(rest, full, bound).where("similar").select("a", "b"))
+    width = bound.distance + 1e-9
+    ring = F.floor(F.col("distance") / width).cast("int")
+    rings = keep(_mixed_regions(met, links).withColumn("ring", F.explode(F.array(ring, ring + 1))), "rings")
+    # A ring's rows meet every block of it; rows are dealt to blocks by hash.
+    sizes = rings.groupBy("pivot", "ring").agg(F.count(F.lit(1)).alias("size")).where("size > 1").withColumn(
+        "blocks", F.ceil(F.col("size") / BLOCK).cast("int"))
+    dealt = (rings.join(sizes, ["pivot", "ring"]).withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
+             .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
+             .select("pivot", "ring", "doc_id", "component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")))
+    more = dealt.join(full, "doc_id").groupBy("pivot", "ring", "low", "high").applyInArrow(_compare_rings(bound.percent), "a long, b long")
+    return links.unionByName(more)
 
 
 def similar_documents(docs: DataFrame, percent: int = 80) -> DataFrame:
