@@ -9,6 +9,7 @@ first line of each component stays.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -73,31 +74,39 @@ def _similar(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(same, pa.bool_())], ["a", "b", "similar"])
 
 
+def _buckets(lines: DataFrame, agreeing: int) -> DataFrame:
+    """(hash, first): each line with the first line of every bucket of `agreeing` equal bands that it shares."""
+    keys = F.array(*[F.xxhash64(*[F.col("bands")[i] for i in chosen]) for chosen in combinations(range(BANDS), agreeing)])
+    rows = lines.select("hash", F.explode(keys).alias("key"))
+    buckets = rows.groupBy("key").agg(F.min("hash").alias("first"), F.max("hash").alias("last")).where("first < last")
+    return rows.join(buckets.select("key", "first").hint("shuffle_hash"), "key").where("hash <> first").select("hash", "first").distinct()
+
+
 def _links(lines: DataFrame, texts: DataFrame) -> DataFrame:
-    """Links (a, b) between the hashes of similar lines."""
-    rows = lines.select("hash", F.explode("bands").alias("band"))
-    buckets = rows.groupBy("band").agg(F.min("hash").alias("first"), F.max("hash").alias("last")).where("first < last")
-    members = keep(rows.join(buckets.select("band", "first").hint("shuffle_hash"), "band").distinct(), "line-buckets")
-    met = members.select("hash").distinct()
+    """Links (a, b) between the hashes of similar lines.
+
+    A line that is unlike the first of a bucket may still be like another in it.
+    Such lines meet again in narrower buckets, where two and then three bands agree.
+    """
+    members = keep(_buckets(lines, 1), "line-buckets")
+    met = members.select("hash").unionByName(members.select(F.col("first").alias("hash"))).distinct()
     bits = bitfilter.bits_for(met.count())
     words = bitfilter.build(met.select(bitfilter.position(F.col("hash"), bits).alias("position")).distinct())
     likely = bitfilter.add_membership(texts, F.col("hash"), bits, words, "likely").where("likely")
     known = keep(likely.groupBy("hash").agg(F.first("line").alias("line")), "bucket-lines")
     links = None
-    while True:
-        pairs = members.where("hash <> first").select(F.col("hash").alias("a"), F.col("first").alias("b")).distinct()
-        sides = pairs.join(known.select(F.col("hash").alias("a"), F.col("line").alias("line_a")), "a").join(
+    for agreeing in (2, 3, None):
+        sides = members.select(F.col("hash").alias("a"), F.col("first").alias("b")).join(
+            known.select(F.col("hash").alias("a"), F.col("line").alias("line_a")), "a").join(
             known.select(F.col("hash").alias("b"), F.col("line").alias("line_b")), "b")
         found = keep(sides.select("a", "b", "line_a", "line_b").mapInArrow(_similar, "a long, b long, similar boolean"), "line-pairs")
         similar = found.where("similar").select("a", "b")
         links = similar if links is None else links.unionByName(similar)
-        # Lines unlike the first of their bucket may still be like each other: they form a bucket of their own.
-        others = members.join(found.where("not similar").select(F.col("a").alias("hash"), F.col("b").alias("first")),
-                              ["hash", "first"]).select("band", "hash")
-        again = others.groupBy("band").agg(F.min("hash").alias("first"), F.max("hash").alias("last")).where("first < last")
-        members = keep(others.join(again.select("band", "first"), "band"), "line-buckets")
-        if members.isEmpty():
-            return links
+        if agreeing:
+            unlike = found.where("not similar").select(F.col("a").alias("hash")).distinct()
+            again = lines.join(unlike, "hash").groupBy("hash").agg(F.first("bands").alias("bands"))
+            members = keep(_buckets(again, agreeing), "line-buckets")
+    return links
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
