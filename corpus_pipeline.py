@@ -48,7 +48,7 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     part = F.col("taken") - F.col("copies") * F.col("size")
     counts = F.concat(F.array_repeat(F.col("size"), F.col("copies").cast("int")), F.when(part > 0, F.array(part)).otherwise(F.expr("cast(array() as array<bigint>)")))
     copies = docs.join(taken.select("doc_id", "size", F.explode(counts).alias("words")), "doc_id")
-    beginning = F.expr(rf"regexp_extract(text, concat('^[\\x20\\x09-\\x0D]*+(?:[^\\x20\\x09-\\x0D]++[\\x20\\x09-\\x0D]*+){{', words, '}}'), 0)")
+    beginning = F.expr(rf"regexp_extract(text, concat('^[\\x20\\x09-\\x0D]*+(?:[^\\x20\\x09-\\x0D]++[\\x20\\x09-\\x0D]*+){{', words, '}}+'), 0)")
     text = F.when(F.col("words") < F.col("size"), beginning).otherwise(F.col("text"))
     length = F.when(F.col("words") < F.col("size"), F.length(text)).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)
     return copies.withColumns({"text": text, "n_chars": length}).select(docs.columns)
