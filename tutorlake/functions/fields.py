@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
-_WHOLE_NUMBER = r"^[+-]?[0-9]+$"
+_WHOLE_NUMBER = r"^[+-]?[0-9]+\z"
 
 # The same rules as Spark SQL text over an expression ``v``. A table spec types
 # all its columns in one ``selectExpr``, which keeps plan building to a few
@@ -22,7 +22,7 @@ _WHOLE_NUMBER = r"^[+-]?[0-9]+$"
 
 def int_or_zero_sql(v: str) -> str:
     return (f"CASE WHEN {v} IS NULL OR {v} = '' THEN 0 "
-            f"WHEN {v} RLIKE '{_WHOLE_NUMBER}' THEN try_cast({v} AS INT) END")
+            f"WHEN {v} RLIKE r'{_WHOLE_NUMBER}' THEN try_cast({v} AS INT) END")
 
 
 def decimal_sql(v: str, precision: int, scale: int, missing_zero: bool = False) -> str:

@@ -98,8 +98,8 @@ def build_course_cart_share(cart: DataFrame) -> DataFrame:
     tenant.
     """
     counts = cart.groupBy("courseid", "dt", "dn").agg(F.count(F.lit(1)).alias("lines"))
-    totals = cart.groupBy("dt", "dn").agg(F.count(F.lit(1)).alias("_day_lines"))
-    joined = counts.join(totals, ["dt", "dn"])
+    totals = counts.groupBy(F.col("dt").alias("_dt"), F.col("dn").alias("_dn")).agg(F.sum("lines").alias("_day_lines"))
+    joined = counts.join(totals, F.col("dt").eqNullSafe(F.col("_dt")) & F.col("dn").eqNullSafe(F.col("_dn")))
     share = ratio_half_up(F.col("lines"), F.col("_day_lines"), 4, 5)
     return joined.select("courseid", "lines", share.alias("share"), "dt", "dn")
 

@@ -19,7 +19,7 @@ PAGE_KEYS = ["uid", "app_id", "device_id", "ip", "last_page_id", "page_id", "nex
 
 def _tab_fields(value):
     """Tab-separated fields, after removing trailing tabs."""
-    return F.split(F.regexp_replace(value, r"\t+$", ""), "\t", -1)
+    return F.split(F.regexp_replace(value, r"\t+\z", ""), "\t", -1)
 
 
 def parse_register(feed: DataFrame) -> DataFrame:
