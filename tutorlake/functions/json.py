@@ -12,67 +12,36 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# A JSON string literal, escapes included, written as an unrolled loop so the
-# regex engine never backtracks into alternations on long values.
-_STRING_LITERAL = r'"[^"\\]*(?:\\.[^"\\]*)*"'
-# Nested values are accepted this many levels deep inside the object.
-_NESTING_LEVELS = 3
+# A line is parsed as the first element of an array that ends with this object.
+# Text after the line's own object then breaks the array or adds elements to it.
+_END = "_end_of_line"
+_PARSE_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
 
+# A field's bare number with a fraction or an exponent, and all that comes before it.
+# Strings are skipped whole. Possessive loops keep the stack flat on long lines.
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_FRACTION = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++(?:[eE][+-]?[0-9]++)?+|[eE][+-]?[0-9]++)"
+_BARE_FRACTION = rf'(?s)\G((?:[^":]++|{_STRING}|:(?!\s*+{_FRACTION}))*+:\s*+)({_FRACTION})'
 
-def _balanced_content(depth: int) -> str:
-    """Regex for a run of ``.`` and balanced bracket groups nested up to ``depth``."""
-    content = r"\.*"
-    for _ in range(depth):
-        content = rf"(?:\.|\{{{content}\}}|\[{content}\])*"
-    return content
 
+def _parse(line: Column, keys: list[str]) -> Column:
+    """The line and the end object as an array of structs, every key as text.
 
-_ONE_OBJECT = rf"^\{{{_balanced_content(_NESTING_LEVELS)}\}}$"
-# One object with no nested values, string literals allowed to hold brackets;
-# unrolled so a match needs no backtracking and allocates nothing.
-_FLAT_OBJECT = r'^\s*\{[^{}\[\]"]*(?:"[^"\\]*(?:\\.[^"\\]*)*"[^{}\[\]"]*)*\}\s*$'
-
-
-
-def shape_signature(line: Column) -> Column:
-    """The line's bracket structure: string literals dropped, white space dropped,
-    and every other run of characters reduced to one ``.``."""
-    no_strings = F.regexp_replace(line, _STRING_LITERAL, "")
-    return F.regexp_replace(F.regexp_replace(no_strings, r"[^{}\[\]\s]+", "."), r"\s+", "")
-
-
-CORRUPT = "_corrupt_record"
-# Strict JSON: a malformed object lands in the corrupt-record field.
-PARSE_OPTIONS = {
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": CORRUPT,
-    "allowNonNumericNumbers": "false",
-    "allowSingleQuotes": "false",
-}
-
-
-def object_schema(keys: list[str]) -> T.StructType:
-    """Every key as text, plus the corrupt-record field."""
-    fields = [T.StructField(k, T.StringType()) for k in dict.fromkeys(keys)]
-    return T.StructType(fields + [T.StructField(CORRUPT, T.StringType())])
+    Numbers such as ``1.50`` are quoted first, as the parser would rewrite them.
+    """
+    element = T.StructType([T.StructField(k, T.StringType()) for k in dict.fromkeys([*keys, _END])])
+    exact = F.regexp_replace(line, _BARE_FRACTION, '$1"$2"')
+    return F.from_json(F.concat(F.lit("["), exact, F.lit(f',{{"{_END}":"1"}}]')), T.ArrayType(element), _PARSE_OPTIONS)
 
 
-def _one_object(parsed: Column, line: Column) -> Column:
-    shape = line.rlike(_FLAT_OBJECT) | shape_signature(line).rlike(_ONE_OBJECT)
-    return F.coalesce(parsed.isNotNull() & parsed[CORRUPT].isNull() & shape, F.lit(False))
+def _one_object(parsed: Column) -> Column:
+    return F.coalesce((F.size(parsed) == 2) & F.get(parsed, F.lit(0)).isNotNull()
+                      & (F.get(parsed, F.lit(1))[_END] == "1"), F.lit(False))
 
 
 def is_json_object(line: Column) -> Column:
-    """True when the line, trimmed of white space, is exactly one JSON object.
-
-    The parser proves the text starts with a well-formed object (anything else
-    fills the corrupt-record field) but ignores whatever follows it, so the
-    shape is checked as well: the line's signature must be one brace pair
-    enclosing everything else. Most lines are flat objects, recognised by one
-    pattern match; the signature, built in three passes, is needed only for
-    the rest.
-    """
-    return _one_object(F.from_json(line, object_schema([]), PARSE_OPTIONS), line)
+    """True when the line, trimmed of white space, is exactly one JSON object."""
+    return F.exists(F.array(_parse(line, [])), _one_object)
 
 
 def parse_json_objects(df: DataFrame, column: str, keys: list[str], carry: list[str] = ()) -> DataFrame:
@@ -84,6 +53,6 @@ def parse_json_objects(df: DataFrame, column: str, keys: list[str], carry: list[
     reads its result instead of parsing the line a second time. ``carry``
     columns are kept alongside.
     """
-    parsed = F.from_json(F.col(column), object_schema(keys), PARSE_OPTIONS).alias("_parsed")
-    rows = df.select(F.inline(F.array(F.struct(*[F.col(c) for c in carry], F.col(column).alias("_line"), parsed))))
-    return rows.where(_one_object(F.col("_parsed"), F.col("_line"))).drop("_line")
+    parsed = _parse(F.col(column), keys).alias("_elements")
+    rows = df.select(F.inline(F.array(F.struct(*[F.col(c) for c in carry], parsed))))
+    return rows.where(_one_object(F.col("_elements"))).select(*carry, F.get("_elements", F.lit(0)).alias("_parsed"))
