@@ -119,6 +119,19 @@ def test_history_merge_worked_cases(spark):
                    (155.0, "2019-07-24", "9999-12-31")]
 
 
+def test_merging_a_day_again_drops_removed_payments(spark):
+    def rows(*payments):
+        return spark.createDataFrame(payments, "uid int, day string, money string").selectExpr(
+            "uid", "cast(money as decimal(20,4)) paymoney", "'gold' vip_level", "day start_time", "'9999-12-31' end_time", "'webA' dn")
+
+    stored = member.merge_payment_history(None, rows((1, "2019-07-22", "5"), (2, "2019-07-22", "7"), (2, "2019-07-23", "1")))
+    again = member.merge_payment_history(stored, rows((1, "2019-07-22", "5")))
+    rebuilt = member.merge_payment_history(None, rows((1, "2019-07-22", "5"), (2, "2019-07-23", "1")))
+    assert sorted(again.collect()) == sorted(rebuilt.collect())
+    emptied = member.merge_payment_history(rebuilt, rows((1, "2019-07-22", "5")).limit(0), ["2019-07-22"])
+    assert [(r.uid, float(r.paymoney), r.start_time) for r in emptied.collect()] == [(2, 1.0, "2019-07-23")]
+
+
 def test_merge_totals_and_id_sets(spark):
     stored = spark.createDataFrame([("a", 2), ("b", 1)], "k string, num long")
     delta = spark.createDataFrame([("b", 3), ("c", 4)], "k string, num long")

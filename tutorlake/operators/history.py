@@ -3,8 +3,8 @@
 A history row holds a key, a start day, the cumulative amount up to that day,
 the day's attributes and the day the next version starts (an open row ends
 ``9999-12-31``). Merging is defined on daily amounts: the daily amount of each
-stored version is recovered with ``lag``, days present in the new input replace
-the stored ones, and the history is rebuilt with a running sum and ``lead``.
+stored version is recovered with ``lag``, all stored amounts of the merged days
+are replaced, and the history is rebuilt with a running sum and ``lead``.
 So merging a day twice, merging days out of order or building everything at
 once gives the same history.
 
@@ -50,15 +50,22 @@ def merge_history(
     amount: str,
     end: str,
     amount_type: str,
+    days: list[str] | None = None,
 ) -> DataFrame:
-    """Merge new daily rows into a history; days in ``daily`` replace stored ones."""
+    """Merge new daily rows into a history.
+
+    Every day in ``daily`` is replaced whole, so a key without a row that day
+    loses its stored amount. ``days`` names further days to replace, such as one
+    that has no rows left.
+    """
     columns = daily.columns
     if history is None:
         combined = daily
     else:
         stored = daily_amounts(history.select(*columns), keys, start, amount)
-        replaced = daily.select(*[F.col(c).alias(f"_new_{c}") for c in [*keys, start]])
-        same_day = [stored[c].eqNullSafe(replaced[f"_new_{c}"]) for c in [*keys, start]]
-        kept = stored.join(replaced, same_day, "left_anti")
+        replaced = daily.select(F.col(start).alias("_day")).distinct()
+        kept = stored.join(replaced, stored[start].eqNullSafe(replaced["_day"]), "left_anti")
+        if days:
+            kept = kept.where(~F.coalesce(F.col(start).isin(days), F.lit(False)))
         combined = kept.unionByName(daily.select(*columns))
     return build_history(combined, keys, start, amount, end, amount_type).select(*columns)

@@ -18,6 +18,7 @@ and one such write alone leaves most of a cluster idle.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,7 +88,8 @@ def run_member_mart(spark: SparkSession, raw_dir: str, warehouse: str, day: str
     daily = member.build_member_daily_payment(_on_day(member.build_payment_vip(pays, vips), day))
     history_root = wh.path("dws", HISTORY_TABLE)
     stored = stored_payment_history(spark, warehouse)
-    merged = member.merge_payment_history(stored, daily)
+    merged_days = None if day is None else [datetime.strptime(day, "%Y%m%d").date().isoformat()]
+    merged = member.merge_payment_history(stored, daily, merged_days)
     sinks.write_snapshot(merged, history_root, sinks.next_version(spark, history_root), partition_by=("dn",))
 
     reports = [(member.count_members_by(profiles, column), "ads", table, DAY_PARTS)

@@ -229,9 +229,9 @@ def member_daily_payment(spark: SparkSession, raw_dir: str) -> DataFrame:
 HISTORY_KEYS = ["uid", "dn"]
 
 
-def merge_payment_history(history: DataFrame | None, daily: DataFrame) -> DataFrame:
-    """Merge daily payment rows into the versioned history (days replace stored days)."""
-    return merge_history(history, daily, HISTORY_KEYS, "start_time", "paymoney", "end_time", TOTAL)
+def merge_payment_history(history: DataFrame | None, daily: DataFrame, days: list[str] | None = None) -> DataFrame:
+    """Merge daily payment rows into the versioned history; merged days replace stored ones whole."""
+    return merge_history(history, daily, HISTORY_KEYS, "start_time", "paymoney", "end_time", TOTAL, days)
 
 
 def member_payment_history(spark: SparkSession, raw_dir: str) -> DataFrame:
