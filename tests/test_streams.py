@@ -54,6 +54,18 @@ def test_approx_distinct_questions_within_ten_percent(spark):
     assert joined.where((F.col("exact") == 1) & (F.col("approx_questions") != 1.0)).count() == 0
 
 
+def test_replay_writes_a_slice_with_several_tasks(spark):
+    from pathlib import Path
+    from tutorlake.sources.topics import arrival_slices
+    from tutorlake.streaming import jobs
+    records = Q.raw.feed(spark, data_dir("odd"), "register_feed").repartition(4)
+    assert sum(part.count() for part in arrival_slices(records, 3)) == records.count()
+    locations = Q.replay_feed(spark, records, "register_feed", Q._catch_up(jobs.start_register_stream))
+    files = list((Path(locations.serving.removeprefix("file:")).parent / "topics" / "register_feed").glob("*.parquet"))
+    assert len(files) >= 8
+    assert_same_rows(jobs.RegisterTables(locations).totals.read(spark), duckdb_over(data_dir("odd")), Q.REGISTER_RUNNING_TOTAL_SQL)
+
+
 def test_closed_windows_are_final_counts(spark):
     from tutorlake.streaming import jobs
     folder = data_dir("odd")

@@ -6,9 +6,8 @@ folder of Parquet files on shared storage. Messages carry the record text as
 instant as ``timestamp``, which is what a Kafka message's broker timestamp
 gives; readers see both as ``value`` and ``arrived``.
 
-A file topic is read in file order (oldest first), ``max_files_per_trigger``
-files per micro-batch; ``publish_in_arrival_order`` writes a feed as a series of
-files in arrival order so that a stream replays it in order.
+``arrival_slices`` cuts a stored feed by arrival time, so that it can be
+published piece by piece with a stream catching up in between.
 """
 
 from __future__ import annotations
@@ -55,29 +54,22 @@ def publish(records: DataFrame, topic: Topic) -> None:
     records.select(F.col("value"), arrived.cast("timestamp").alias("timestamp")).write.mode("append").parquet(topic.path)
 
 
-def publish_in_arrival_order(spark: SparkSession, records: DataFrame, topic: Topic, files: int) -> None:
-    """Publish ``records`` as ``files`` consecutive arrival-time slices, oldest first.
+def arrival_slices(records: DataFrame, slices: int) -> list[DataFrame]:
+    """``records`` cut into consecutive arrival-time slices, oldest first.
 
-    Slice bounds are approximate quantiles of ``arrived``; each slice is one
-    write, so files are ordered by slice. Equal arrival instants stay in one slice.
+    Bounds are approximate quantiles of ``arrived``. Equal arrival instants stay in
+    one slice; records without one are in the first.
     """
-    timed = records.withColumn("_t", F.col("arrived").cast("double"))
-    cuts = sorted(set(timed.approxQuantile("_t", [i / files for i in range(1, files)], 0.001)))
-    edges = [None, *cuts, None]
-    for low, high in zip(edges[:-1], edges[1:]):
-        part = timed
-        if low is not None:
-            part = part.where(F.col("_t") >= low)
-        if high is not None:
-            part = part.where(F.col("_t") < high)
-        publish(part.drop("_t").coalesce(1), topic)
+    time = F.col("arrived").cast("double")
+    cuts = sorted(set(records.select(time.alias("_t")).approxQuantile("_t", [i / slices for i in range(1, slices)], 0.001)))
+    nth = sum((F.coalesce(time >= cut, F.lit(False)).cast("int") for cut in cuts), F.lit(0))
+    return [records.where(nth == i) for i in range(len(cuts) + 1)]
 
 
 def read_stream(
     spark: SparkSession,
     topic: Topic,
     max_records_per_trigger: int | None = None,
-    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """The topic as a stream of ``value``, ``arrived``, from the earliest message."""
     if topic.is_kafka:
@@ -88,10 +80,7 @@ def read_stream(
         if max_records_per_trigger:
             reader = reader.option("maxOffsetsPerTrigger", max_records_per_trigger)
         return reader.load().select(F.col("value").cast("string").alias("value"), F.col("timestamp").alias("arrived"))
-    reader = spark.readStream.schema(MESSAGE_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(topic.path).select("value", F.col("timestamp").alias("arrived"))
+    return spark.readStream.schema(MESSAGE_SCHEMA).parquet(topic.path).select("value", F.col("timestamp").alias("arrived"))
 
 
 def read_batch(spark: SparkSession, topic: Topic) -> DataFrame:

@@ -1,7 +1,7 @@
 """Stream results over a whole feed table.
 
-``replay_feed`` publishes a feed table to a file topic in arrival order and runs
-a streaming job over it to the end (rate-limited micro-batches, then stop), so
+``replay_feed`` publishes a feed table to a file topic in arrival order and lets
+a streaming job catch up after each slice, resuming from its checkpoint, so
 each result below comes from the same streaming queries, checkpoints and
 serving tables a live job uses. Results that are not defined as streams (the
 parsers, the approximate counts, the province lookup) are plain batch queries.
@@ -12,18 +12,14 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tutorlake.plans.reference import compose
 from tutorlake.session import work_location
 from tutorlake.sources import raw
-from tutorlake.sources.topics import Topic, publish, publish_in_arrival_order, read_batch, read_stream
+from tutorlake.sources.topics import Topic, arrival_slices, publish, read_batch, read_stream
 from tutorlake.streaming import jobs
 from tutorlake.streaming.parse import parse_page, parse_quiz, parse_register
 
-# Files a feed is cut into when replayed; each is one micro-batch.
-REPLAY_FILES = 4
-
 Starter = Callable[[DataFrame, jobs.StreamLocations], list]
 
 
@@ -35,13 +31,17 @@ def _await(queries) -> None:
 
 
 def replay_feed(spark: SparkSession, records: DataFrame, feed_name: str, start: Starter,
-                files: int = REPLAY_FILES) -> jobs.StreamLocations:
-    """Publish ``records`` to a new file topic and run ``start``'s queries over all of it."""
+                slices: int = 2) -> jobs.StreamLocations:
+    """Publish ``records`` to a new file topic slice by slice, running ``start``'s queries after each.
+
+    A slice is written and read by as many tasks as its size needs.
+    """
     work = work_location(spark, feed_name)
     topic = Topic(feed_name, folder=f"{work}/topics")
-    publish_in_arrival_order(spark, records, topic, files)
     locations = jobs.StreamLocations(f"{work}/serving", f"{work}/checkpoints")
-    _await(start(read_stream(spark, topic, max_files_per_trigger=1), locations))
+    for part in arrival_slices(records, slices):
+        publish(part, topic)
+        _await(start(read_stream(spark, topic), locations))
     return locations
 
 
@@ -110,23 +110,11 @@ def point_distinct_questions_approx(spark: SparkSession, raw_dir: str) -> DataFr
 
 
 def stream_resume(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Run the mastery stream over the first part of the feed, stop, and resume it.
+    """Mastery from a stream that stops after half the feed and resumes from its checkpoint.
 
-    The second run starts from the first run's checkpoint after the rest of the
-    feed has been published; the final table must equal one uninterrupted run.
+    The final table must equal that of one uninterrupted run.
     """
-    records = raw.feed(spark, raw_dir, "quiz_feed")
-    middle = records.select(F.col("arrived").cast("double").alias("_t")).approxQuantile("_t", [0.5], 0.001)
-    first = records.where(F.col("arrived").cast("double") < middle[0]) if middle else records
-    rest = records.where(F.col("arrived").cast("double") >= middle[0]) if middle else records.limit(0)
-    work = work_location(spark, "quiz_feed_resume")
-    topic = Topic("quiz_feed", folder=f"{work}/topics")
-    locations = jobs.StreamLocations(f"{work}/serving", f"{work}/checkpoints")
-    for part in (first, rest):
-        publish_in_arrival_order(spark, part, topic, REPLAY_FILES // 2)
-        _await(jobs.start_point_stream(read_stream(spark, topic, max_files_per_trigger=1), locations,
-                                       trigger=jobs.CATCH_UP_TRIGGER))
-    return jobs.PointTables(locations).detail.read(spark)
+    return _point_run(spark, raw_dir).detail.read(spark)
 
 
 # ---------------------------------------------------------------- pages
