@@ -88,6 +88,8 @@ def _links(lines: DataFrame, texts: DataFrame) -> DataFrame:
     A line that is unlike the first of a bucket may still be like another in it.
     Such lines meet again in narrower buckets, where two and then three bands agree.
     """
+    # A very common line counts once from here on.
+    lines = keep(lines.select("hash", "bands").distinct(), "distinct-lines")
     members = keep(_buckets(lines, 1), "line-buckets")
     met = members.select("hash").unionByName(members.select(F.col("first").alias("hash"))).distinct()
     bits = bitfilter.bits_for(met.count())
@@ -104,8 +106,7 @@ def _links(lines: DataFrame, texts: DataFrame) -> DataFrame:
         links = similar if links is None else links.unionByName(similar)
         if agreeing:
             unlike = found.where("not similar").select(F.col("a").alias("hash")).distinct()
-            again = lines.join(unlike, "hash").groupBy("hash").agg(F.first("bands").alias("bands"))
-            members = keep(_buckets(again, agreeing), "line-buckets")
+            members = keep(_buckets(lines.join(unlike, "hash"), agreeing), "line-buckets")
     return links
 
 
