@@ -39,3 +39,13 @@ def add_membership(df: DataFrame, key: Column, bits: int, words: DataFrame, name
         F.shiftright(at, 6) == F.col(f"{name}_word"), "left")
     hit = F.coalesce(F.expr(f"getbit({name}_mask, cast({at} & 63 as int)) = 1"), F.lit(False))
     return marked.withColumn(name, hit).drop(at, f"{name}_word", f"{name}_mask")
+
+
+def likely_in(df: DataFrame, name: str, keys: DataFrame) -> DataFrame:
+    """The rows of `df` whose column `name` may occur in the same column of `keys`; none that does is missed.
+
+    `keys` is read twice, so it should be a written table.
+    """
+    bits = bits_for(keys.count())
+    words = build(keys.select(position(F.col(name), bits).alias("position")))
+    return add_membership(df, F.col(name), bits, words, "likely").where("likely").drop("likely")

@@ -79,7 +79,10 @@ def _buckets(lines: DataFrame, agreeing: int) -> DataFrame:
     keys = F.array(*[F.xxhash64(*[F.col("bands")[i] for i in chosen]) for chosen in combinations(range(BANDS), agreeing)])
     rows = lines.select("hash", F.explode(keys).alias("key"))
     buckets = rows.groupBy("key").agg(F.min("hash").alias("first"), F.max("hash").alias("last")).where("first < last")
-    return rows.join(buckets.select("key", "first").hint("shuffle_hash"), "key").where("hash <> first").select("hash", "first").distinct()
+    buckets = keep(buckets.select("key", "first"), "shared-buckets")
+    # Most lines are alone in their buckets and need not be joined.
+    shared = bitfilter.likely_in(rows, "key", buckets)
+    return shared.join(buckets.hint("shuffle_hash"), "key").where("hash <> first").select("hash", "first").distinct()
 
 
 def _links(lines: DataFrame, texts: DataFrame) -> DataFrame:
@@ -92,10 +95,7 @@ def _links(lines: DataFrame, texts: DataFrame) -> DataFrame:
     lines = keep(lines.select("hash", "bands").distinct(), "distinct-lines")
     members = keep(_buckets(lines, 1), "line-buckets")
     met = members.select("hash").unionByName(members.select(F.col("first").alias("hash"))).distinct()
-    bits = bitfilter.bits_for(met.count())
-    words = bitfilter.build(met.select(bitfilter.position(F.col("hash"), bits).alias("position")).distinct())
-    likely = bitfilter.add_membership(texts, F.col("hash"), bits, words, "likely").where("likely")
-    known = keep(likely.groupBy("hash").agg(F.first("line").alias("line")), "bucket-lines")
+    known = keep(bitfilter.likely_in(texts, "hash", met).groupBy("hash").agg(F.first("line").alias("line")), "bucket-lines")
     links = None
     for agreeing in (2, 3, None):
         sides = members.select(F.col("hash").alias("a"), F.col("first").alias("b")).join(
@@ -125,11 +125,12 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     components = connected_components(_links(lines, texts.select("hash", "line")))
     place = F.struct("doc_id", "nth")
     classes = lines.groupBy("hash").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("lines"))
-    classes = keep(classes.join(components.withColumnRenamed("node", "hash"), "hash", "left").withColumn(
-        "component", F.coalesce("component", "hash")), "line-classes")
+    # Lines that occur once and are like no other end here.
+    classes = classes.join(components.withColumnRenamed("node", "hash"), "hash", "left").where("lines > 1 or component is not null")
+    classes = keep(classes.withColumn("component", F.coalesce("component", "hash")), "line-classes")
     firsts = classes.groupBy("component").agg(F.min("first").alias("stays"), F.sum("lines").alias("all")).where("all > 1")
-    repeated = classes.join(firsts, "component").select("hash", "stays")
-    removed = keep(lines.select("doc_id", "nth", "hash").join(repeated, "hash").where(place != F.col("stays"))
+    repeated = keep(classes.join(firsts, "component").select("hash", "stays"), "repeated-lines")
+    removed = keep(bitfilter.likely_in(lines.select("doc_id", "nth", "hash"), "hash", repeated).join(repeated, "hash").where(place != F.col("stays"))
                    .groupBy("doc_id").agg(F.collect_set("nth").alias("removed")), "removed-lines")
     # Only documents that lose a line are joined; the others pass straight through.
     bits = bitfilter.bits_for(removed.count())
