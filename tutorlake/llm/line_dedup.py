@@ -107,6 +107,7 @@ def _links(lines: DataFrame, texts: DataFrame) -> DataFrame:
         if agreeing:
             unlike = found.where("not similar").select(F.col("a").alias("hash")).distinct()
             members = keep(_buckets(lines.join(unlike, "hash"), agreeing), "line-buckets")
+            known = bitfilter.likely_in(known, "hash", unlike)
     return links
 
 
