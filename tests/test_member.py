@@ -1,6 +1,7 @@
 """Member mart queries against their reference SQL."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tutorlake.plans import member
 from helpers import assert_same_rows, data_dir, duckdb_over
@@ -27,3 +28,15 @@ def test_member_query(spark, size, name):
     folder = data_dir(size)
     query, sql = CASES[name]
     assert_same_rows(query(spark, folder), duckdb_over(folder), sql)
+
+
+def test_a_total_too_large_for_its_type_is_null(spark):
+    members, regs, ads, sites, pays, vips = member._inputs(spark, data_dir("sf0.001"))
+
+    def repeated(df):
+        one = df.limit(1).withColumns({"uid": F.lit(0), "dn": F.lit("webA")})
+        return one.withColumn("nth", F.explode(F.sequence(F.lit(1), F.lit(3000)))).drop("nth")
+
+    pays = repeated(pays).withColumn("paymoney", F.lit("999999").cast(pays.schema["paymoney"].dataType))
+    rows = member.build_dws_member(repeated(members), repeated(regs), ads, sites, pays, vips).collect()
+    assert [(r.uid, r.paymoney) for r in rows] == [(0, None)]

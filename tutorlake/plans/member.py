@@ -157,7 +157,10 @@ def _first_row(columns: list[str]) -> Column:
 
 
 def build_dws_member(members, regs, ads, sites, pays, vips) -> DataFrame:
-    """One profile per (uid, dn, dt), equal to collapsing ``build_member_wide``."""
+    """One profile per (uid, dn, dt), equal to collapsing ``build_member_wide``.
+
+    A payment total that its type cannot hold is null.
+    """
     member_order = MEMBER_COLUMNS + ["adname"]
     m = _members_with_ads(members, ads).groupBy("uid", "dn", "dt").agg(
         F.count(F.lit(1)).alias("_m_rows"), _first_row(member_order).alias("_m")
@@ -179,7 +182,7 @@ def build_dws_member(members, regs, ads, sites, pays, vips) -> DataFrame:
         * F.coalesce(F.col("_r_rows"), F.lit(1)).cast("decimal(20,0)")
         * F.coalesce(F.col("_money"), F.lit(0).cast(TOTAL))
     )
-    columns = {"uid": F.col("uid"), "dn": F.col("dn"), "dt": F.col("dt"), "paymoney": total.cast(TOTAL)}
+    columns = {"uid": F.col("uid"), "dn": F.col("dn"), "dt": F.col("dt"), "paymoney": total.try_cast(TOTAL)}
     for c in member_order:
         if c != "uid":
             columns[c] = F.col(f"_m.{c}")
