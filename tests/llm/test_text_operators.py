@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import random
 from collections import defaultdict
 
 import pytest
@@ -68,6 +69,19 @@ def test_repeated_lines_keep_the_first(spark, none):
     assert line_dedup.remove_repeated_lines(none).count() == 0
 
 
+def _letters(draw: random.Random, n: int) -> str:
+    return "".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=n))
+
+
+def test_near_copies_are_found_among_many_lines_of_one_template(spark):
+    draw, start = random.Random(6), _letters(random.Random(7), 100)
+    tails = [_letters(draw, 25) for _ in range(1500)]  # made-up lines, about 65 % alike
+    near = [f"{tail[:12]}#{tail[13]}#{tail[15:]}" for tail in tails[:150]]
+    docs = spark.createDataFrame(list(enumerate(start + x for x in tails + near)), "doc_id long, text string")
+    removed = {r.doc_id for r in line_dedup.remove_repeated_lines(docs).where("n_removed = 1").collect()}
+    assert removed == set(range(1500, 1650))
+
+
 def test_mix_meets_each_target(docs, none):
     rows = mixing.mix_sources(docs).collect()
     taken, target = defaultdict(int), {}

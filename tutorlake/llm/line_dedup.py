@@ -1,15 +1,16 @@
 """Removing lines that repeat, exactly or nearly, across all documents.
 
-Lines get MinHash signatures over byte shingles. Lines that agree in a band of
-their signature meet the first line of that bucket, and an exact Jaccard
-similarity decides. Union-find over those links makes components, and only the
-first line of each component stays.
+Copies of a line group by their text. Near copies share at
+least `PERCENT` % of their runs of nine characters. Lines that may be near copies
+agree in a band of their MinHash signatures. Each first meets the smallest line it
+shares a bucket with; where that leaves lines of several components together, all
+of them are compared, in blocks of bounded size. Union-find over the links makes
+components, and only the first line of each component stays.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -23,12 +24,19 @@ from tutorlake.llm.tables import keep, read
 
 #: Shorter lines are too common by chance to count as copies.
 LEAST_CHARS = 30
-#: Bytes of a shingle.
+#: Characters of the runs that near copies share.
+RUN = 9
+PERCENT = 80
+#: Bytes of the runs that signatures are made of; long ones keep unlike lines apart.
 WIDTH = 9
-SIMILARITY = 0.8
-#: Six bands of three values find 98.6 % of the pairs at the bound and nearly all closer ones.
-BANDS, BAND_VALUES = 6, 3
-_BATCH_BYTES = 1 << 20
+#: An edit spoils more of a short line's signature, so its bands are of two values, and of three in others. Of pairs at
+#: the bound whose edits all lie apart, 98 % of short ones and 96 % of others share a band; nearly all closer ones do.
+BANDS = 24
+#: Lines of fewer bytes than the second have bands of two values, those of at least the first have bands of three.
+SHORT = (64, 84)
+#: Lines that a task compares with as many others at once.
+BLOCK = 400
+_BATCH_BYTES = 1 << 17
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -37,78 +45,116 @@ def _lines(docs: DataFrame) -> DataFrame:
     return rows.where(F.length("line") >= LEAST_CHARS).withColumn("hash", F.xxhash64("line"))
 
 
+def _bands_of(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The band keys of lines of at least `WIDTH` bytes, one line after the other, and how many each has."""
+    values = min_hashes(lines, WIDTH, BANDS * 3).astype(np.uint64).reshape(-1, BANDS, 3)
+    keys = []
+    for used in (2, 3):
+        key = np.full(values.shape[:2], used, dtype=np.uint64)
+        for k in range(used):
+            key = mix(key * np.uint64(0x9E3779B97F4A7C15) + values[:, :, k])
+        keys.append(key.astype(np.uint32).view(np.int32))
+    size = np.array([len(x) for x in lines])
+    has = np.stack([size < SHORT[1], size >= SHORT[0]], axis=1)
+    return np.stack(keys, axis=1)[has].ravel(), has.sum(axis=1) * BANDS
+
+
 def _band_keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replaces the last column, the line, by the keys of its bands."""
+    """Replaces the last column, the line, by the keys of its bands; of equal lines in a batch only one gets them."""
     for batch in batches:
-        lines = [x.encode("utf-8", "replace").lower() for x in batch.column(batch.num_columns - 1).to_pylist()]
-        found, part, size = [], [], 0
-        for i, line in enumerate(lines):
-            part.append(line)
-            size += len(line)
-            if size >= _BATCH_BYTES or i == len(lines) - 1:
-                values = min_hashes(part, WIDTH, BANDS * BAND_VALUES).astype(np.uint64).reshape(-1, BANDS, BAND_VALUES)
-                keys = np.zeros(values.shape[:2], dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64)
-                for k in range(BAND_VALUES):
-                    keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + values[:, :, k])
-                found.append(keys.view(np.int64))
-                part, size = [], 0
-        keys = np.concatenate(found) if found else np.empty((0, BANDS), dtype=np.int64)
-        offsets = np.arange(len(keys) + 1, dtype=np.int32) * BANDS
-        bands = pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys.ravel()))
+        hashes = batch.column(batch.num_columns - 2).to_numpy()
+        firsts = np.sort(np.unique(hashes, return_index=True)[1])
+        counts, found, part, at, size = np.zeros(len(hashes), dtype=np.int32), [], [], [], 0
+        lines = batch.column(batch.num_columns - 1).take(pa.array(firsts)).to_pylist()
+        for i, line in zip([*firsts.tolist(), None], [*lines, None], strict=True):
+            if line is not None and len(raw := line.encode("utf-8", "replace").lower()) >= WIDTH:
+                part.append(raw)
+                at.append(i)
+                size += len(raw)
+            if part and (size >= _BATCH_BYTES or line is None):
+                keys, counts[at] = _bands_of(part)
+                found.append(keys)
+                part, at, size = [], [], 0
+        offsets = np.concatenate(([0], np.cumsum(counts))).astype(np.int32)
+        keys = np.concatenate(found) if found else np.empty(0, dtype=np.int32)
+        bands = pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys))
         yield pa.RecordBatch.from_arrays([*batch.columns[:-1], bands], [*batch.schema.names[:-1], "bands"])
 
 
-def _shingles(line: str) -> set[bytes]:
-    data = line.encode("utf-8", "replace").lower()
-    return {data[i : i + WIDTH] for i in range(len(data) - WIDTH + 1)}
+def _runs(line: str) -> set[str]:
+    text = line.lower()
+    return {text[i : i + RUN] for i in range(len(text) - RUN + 1)}
 
 
 def _similar(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of hashes with their lines; returns whether their shingle sets are similar."""
+    """Pairs of hashes with their lines; returns whether they are near copies."""
     for batch in batches:
         same = []
         for a, b in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), strict=True):
-            x, y = _shingles(a), _shingles(b)
+            x, y = _runs(a), _runs(b)
             shared = len(x & y)
-            same.append(shared >= SIMILARITY * (len(x) + len(y) - shared))
+            same.append(100 * shared >= PERCENT * (len(x) + len(y) - shared))
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(same, pa.bool_())], ["a", "b", "similar"])
 
 
-def _buckets(lines: DataFrame, agreeing: int) -> DataFrame:
-    """(hash, first): each line with the first line of every bucket of `agreeing` equal bands that it shares."""
-    keys = F.array(*[F.xxhash64(*[F.col("bands")[i] for i in chosen]) for chosen in combinations(range(BANDS), agreeing)])
-    rows = lines.select("hash", F.explode(keys).alias("key"))
+def _compare_block(group: pa.Table) -> pa.Table:
+    """Links between near copies of different components among the lines of two blocks."""
+    ids, component = group.column("hash").to_numpy(), group.column("component").to_numpy()
+    sets = [_runs(x) for x in group.column("line").to_pylist()]
+    size = np.array([len(x) for x in sets])
+    number: dict[str, int] = {}
+    run = np.array([number.setdefault(x, len(number)) for runs in sets for x in runs])
+    owner = np.repeat(np.arange(len(sets)), size)
+    order = np.argsort(run, kind="stable")
+    owner, run = owner[order], run[order]
+    shared = np.zeros((len(sets), len(sets)), dtype=np.float32)
+    for start in range(0, len(number), 2048):
+        low, high = np.searchsorted(run, [start, start + 2048])
+        held = np.zeros((len(sets), min(2048, len(number) - start)), dtype=np.float32)
+        held[owner[low:high], run[low:high] - start] = 1
+        shared += held @ held.T
+    shared = shared.astype(np.int64)
+    linked = (100 * shared >= PERCENT * (size[:, None] + size[None, :] - shared)) & (component[:, None] != component[None, :])
+    a, b = np.nonzero(np.triu(linked))
+    # One link between two components is enough.
+    ends = np.sort(np.stack([component[a], component[b]], axis=1), axis=1)
+    one = np.unique(ends, axis=0, return_index=True)[1]
+    return pa.table({"a": ids[a[one]], "b": ids[b[one]]})
+
+
+def _members(lines: DataFrame) -> DataFrame:
+    """(hash, first): each line with the smallest line of every bucket that it is in."""
+    rows = lines.select("hash", F.posexplode("bands").alias("band", "key")).select(
+        "hash", (F.col("band") % BANDS * F.lit(1 << 32) + F.col("key")).alias("key"))
     buckets = rows.groupBy("key").agg(F.min("hash").alias("first"), F.max("hash").alias("last")).where("first < last")
     buckets = keep(buckets.select("key", "first"), "shared-buckets")
-    # Most lines are alone in their buckets and need not be joined.
-    shared = bitfilter.likely_in(rows, "key", buckets)
+    # Most lines are alone in their buckets and need not be joined; a very common line counts once.
+    shared = bitfilter.likely_in(rows, "key", buckets).distinct()
     return shared.join(buckets.hint("shuffle_hash"), "key").where("hash <> first").select("hash", "first").distinct()
 
 
 def _links(lines: DataFrame, texts: DataFrame) -> DataFrame:
-    """Links (a, b) between the hashes of similar lines.
-
-    A line that is unlike the first of a bucket may still be like another in it.
-    Such lines meet again in narrower buckets, where two and then three bands agree.
-    """
-    # A very common line counts once from here on.
-    lines = keep(lines.select("hash", "bands").distinct(), "distinct-lines")
-    members = keep(_buckets(lines, 1), "line-buckets")
+    """Links (a, b) between the hashes of near copies, with the same components as all pairs that share a bucket."""
+    members = keep(_members(lines), "line-buckets")
     met = members.select("hash").unionByName(members.select(F.col("first").alias("hash"))).distinct()
-    known = keep(bitfilter.likely_in(texts, "hash", met).groupBy("hash").agg(F.first("line").alias("line")), "bucket-lines")
-    links = None
-    for agreeing in (2, 3, None):
-        sides = members.select(F.col("hash").alias("a"), F.col("first").alias("b")).join(
-            known.select(F.col("hash").alias("a"), F.col("line").alias("line_a")), "a").join(
-            known.select(F.col("hash").alias("b"), F.col("line").alias("line_b")), "b")
-        found = keep(sides.select("a", "b", "line_a", "line_b").mapInArrow(_similar, "a long, b long, similar boolean"), "line-pairs")
-        similar = found.where("similar").select("a", "b")
-        links = similar if links is None else links.unionByName(similar)
-        if agreeing:
-            unlike = found.where("not similar").select(F.col("a").alias("hash")).distinct()
-            members = keep(_buckets(lines.join(unlike, "hash"), agreeing), "line-buckets")
-            known = bitfilter.likely_in(known, "hash", unlike)
-    return links
+    known = keep(bitfilter.likely_in(texts, "hash", keep(met, "met-lines")).groupBy("hash").agg(F.first("line").alias("line")), "bucket-lines")
+    sides = members.select(F.col("hash").alias("a"), F.col("first").alias("b")).join(
+        known.select(F.col("hash").alias("a"), F.col("line").alias("line_a")), "a").join(
+        known.select(F.col("hash").alias("b"), F.col("line").alias("line_b")), "b")
+    found = keep(sides.select("a", "b", "line_a", "line_b").mapInArrow(_similar, "a long, b long, similar boolean"), "line-pairs")
+    links = found.where("similar").select("a", "b")
+    # Lines unlike the first one may still be like each other, or like those that resemble it.
+    groups = connected_components(links).withColumnRenamed("node", "hash")
+    together = members.unionByName(members.select(F.col("first").alias("hash"), "first").distinct())
+    named = keep(together.join(groups, "hash", "left").withColumn("component", F.coalesce("component", "hash")), "bucket-components")
+    mixed = named.groupBy("first").agg(F.count(F.lit(1)).alias("size"), F.min("component").alias("low"), F.max("component").alias("high"))
+    mixed = mixed.where("size > 2 and low < high").select("first", F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks"))
+    # Lines are dealt to blocks by hash, and each block meets every other.
+    dealt = (named.join(mixed, "first").withColumn("block", F.pmod(F.xxhash64("hash"), F.col("blocks")).cast("int"))
+             .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
+             .select("first", "hash", "component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")))
+    more = dealt.join(known, "hash").groupBy("first", "low", "high").applyInArrow(_compare_block, "a long, b long")
+    return links.unionByName(more)
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -116,13 +162,13 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
 
     Needs doc_id and text; other columns stay as they are. The first line of a
     component, by doc_id and then position, stays. Lines end at a newline and must
-    have `LEAST_CHARS` characters to count as copies. Rows that share a doc_id count as
-    one document; a row without doc_id or text stays as it is.
+    have `LEAST_CHARS` characters to count as copies. Rows that share a doc_id count as one document; a row without doc_id or
+    text stays as it is.
     """
     texts = _lines(docs.select("doc_id", "text"))
     kind = docs.schema["doc_id"].dataType.simpleString()
     lines = keep(texts.select("doc_id", "nth", "hash", "line").mapInArrow(
-        _band_keys, f"doc_id {kind}, nth int, hash long, bands array<long>"), "line-bands")
+        _band_keys, f"doc_id {kind}, nth int, hash long, bands array<int>"), "line-bands")
     components = connected_components(_links(lines, texts.select("hash", "line")))
     place = F.struct("doc_id", "nth")
     classes = lines.groupBy("hash").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("lines"))

@@ -144,5 +144,9 @@ def min_hashes(lines: Sequence[bytes], width: int, count: int) -> np.ndarray:
     bounds = np.stack([starts, ends - width + 1], axis=1).ravel()
     draw = np.random.default_rng(21)
     factors, masks = draw.integers(1, 1 << 32, (2, count), dtype=np.uint32)
-    return np.stack([np.minimum.reduceat((runs ^ mask) * (factor | np.uint32(1)), bounds)[::2]
-                     for factor, mask in zip(factors, masks, strict=True)], axis=1)
+    found, hashed = np.empty((len(lines), count), dtype=np.uint32), np.empty_like(runs)
+    for i, (factor, mask) in enumerate(zip(factors, masks, strict=True)):
+        np.bitwise_xor(runs, mask, out=hashed)
+        np.multiply(hashed, factor | np.uint32(1), out=hashed)
+        found[:, i] = np.minimum.reduceat(hashed, bounds)[::2]
+    return found
