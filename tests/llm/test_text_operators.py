@@ -3,7 +3,7 @@
 import hashlib
 import os
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -73,6 +73,17 @@ def _letters(draw: random.Random, n: int) -> str:
     return "".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=n))
 
 
+def test_lines_with_one_letter_changed_are_near_copies(spark):
+    draw, rows = random.Random(5), []
+    for length in (29, 35, 45, 60, 75, 88, 120, 300):
+        for _ in range(25):  # made-up lines, each with a copy that has another letter in its middle
+            line = _letters(draw, length)
+            rows += [line, f"{line[:length // 2]}#{line[length // 2 + 1:]}"]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    removed = Counter(len(rows[r.doc_id]) for r in line_dedup.remove_repeated_lines(docs).where("n_removed = 1").collect())
+    assert len(removed) == 8 and min(removed.values()) >= 23 and max(removed.values()) == 25
+
+
 def test_near_copies_are_found_among_many_lines_of_one_template(spark):
     draw, start = random.Random(6), _letters(random.Random(7), 100)
     tails = [_letters(draw, 25) for _ in range(1500)]  # made-up lines, about 65 % alike

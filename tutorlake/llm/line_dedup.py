@@ -1,7 +1,7 @@
 """Removing lines that repeat, exactly or nearly, across all documents.
 
 Copies of a line group by their text. Near copies share at
-least `PERCENT` % of their runs of nine characters. Lines that may be near copies
+least `PERCENT` % of their runs of three characters. Lines that may be near copies
 agree in a band of their MinHash signatures. Each first meets the smallest line it
 shares a bucket with; where that leaves lines of several components together, all
 of them are compared, in blocks of bounded size. Union-find over the links makes
@@ -24,8 +24,8 @@ from tutorlake.llm.tables import keep, read
 
 #: Shorter lines are too common by chance to count as copies.
 LEAST_CHARS = 30
-#: Characters of the runs that near copies share.
-RUN = 9
+#: Characters of the runs that near copies share. One letter changed in a line of 29 still leaves 80 %.
+RUN = 3
 PERCENT = 80
 #: Bytes of the runs that signatures are made of; long ones keep unlike lines apart.
 WIDTH = 9
