@@ -65,10 +65,16 @@ def test_repeated_lines_keep_the_first(spark, none):
     rows = [(1, f"{line}\nshort"), (2, f"short\n{line}\n{line}!\nmy own words stay where they are, all of them"), (3, None), (4, ""), (None, line)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     got = {r.doc_id: (r.text, r.n_removed) for r in line_dedup.remove_repeated_lines(docs).collect()}
-    assert got == {1: (rows[0][1], 0), 2: ("short\nmy own words stay where they are, all of them", 2), 3: (None, 0), 4: ("", 0), None: (line, 0)}
+    assert got == {1: (rows[0][1], 0), 2: ("my own words stay where they are, all of them", 3), 3: (None, 0), 4: ("", 0), None: (line, 0)}
     assert line_dedup.remove_repeated_lines(none).count() == 0
 
 
+def test_short_lines_repeat_but_blank_ones_stay(spark):
+    docs = spark.createDataFrame([(1, "ok\n\n \nAll rights reserved."), (2, "ok\n\n \nmine\nAll rights reserved.")], "doc_id long, text string")
+    got = {r.doc_id: (r.text, r.n_removed) for r in line_dedup.remove_repeated_lines(docs).collect()}
+    assert got == {1: ("ok\n\n \nAll rights reserved.", 0), 2: ("\n \nmine", 2)}
+
+
 def _letters(draw: random.Random, n: int) -> str:
     return "".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=n))
 

@@ -1,6 +1,6 @@
 """Removing lines that repeat, exactly or nearly, across all documents.
 
-Copies of a line group by their text. Near copies share at
+Copies of a line group by their text, whatever its length. Near copies share at
 least `PERCENT` % of their runs of three characters. Lines that may be near copies
 agree in a band of their MinHash signatures. Each first meets the smallest line it
 shares a bucket with; where that leaves lines of several components together, all
@@ -22,12 +22,10 @@ from tutorlake.llm.components import connected_components
 from tutorlake.llm.shingles import min_hashes, mix
 from tutorlake.llm.tables import keep, read
 
-#: Shorter lines are too common by chance to count as copies.
-LEAST_CHARS = 30
 #: Characters of the runs that near copies share. One letter changed in a line of 29 still leaves 80 %.
 RUN = 3
 PERCENT = 80
-#: Bytes of the runs that signatures are made of; long ones keep unlike lines apart.
+#: Bytes of the runs that signatures are made of; long ones keep unlike lines apart. Shorter lines only have exact copies.
 WIDTH = 9
 #: An edit spoils more of a short line's signature, so its bands are of two values, and of three in others. Of pairs at
 #: the bound whose edits all lie apart, 98 % of short ones and 96 % of others share a band; nearly all closer ones do.
@@ -40,9 +38,9 @@ _BATCH_BYTES = 1 << 17
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """The lines that can be copies: doc_id, nth (from 0), line, and a hash that tells lines apart."""
+    """The lines that are not blank: doc_id, nth (from 0), line, and a hash that tells lines apart."""
     rows = docs.where("doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n", -1)).alias("nth", "line"))
-    return rows.where(F.length("line") >= LEAST_CHARS).withColumn("hash", F.xxhash64("line"))
+    return rows.where(F.col("line").rlike(r"\S")).withColumn("hash", F.xxhash64("line"))
 
 
 def _bands_of(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -161,8 +159,8 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """`docs` with repeated lines taken out of `text`, and the columns n_lines and n_removed.
 
     Needs doc_id and text; other columns stay as they are. The first line of a
-    component, by doc_id and then position, stays. Lines end at a newline and must
-    have `LEAST_CHARS` characters to count as copies. Rows that share a doc_id count as one document; a row without doc_id or
+    component, by doc_id and then position, stays. Lines end at a newline; blank ones
+    all stay. Rows that share a doc_id count as one document; a row without doc_id or
     text stays as it is.
     """
     texts = _lines(docs.select("doc_id", "text"))
