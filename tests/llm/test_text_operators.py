@@ -143,6 +143,12 @@ def test_weak_credential_parts_need_each_other(spark, none):
     assert secret_scan.find_secrets(none).count() == 0
 
 
+def test_long_keys_count_beside_a_login(spark):
+    # A made-up credential.
+    docs = spark.createDataFrame([(1, "user: alice " + "Zx9aB3dE" * 19)], "doc_id long, text string")
+    assert [(s.start, s.end) for s in secret_scan.find_secrets(docs).first().spans] == [(0, 11), (12, 164)]
+
+
 def test_toxicity_on_held_out_rows(spark, none):
     # Made-up texts; "glorp" stands for an insult that only the labels tell of.
     rows = [(i, f"{'you glorpish idiot' if i % 3 == 0 else 'a kind word'} {WORDS[i % 15]} {WORDS[i % 7]}", int(i % 3 == 0)) for i in range(600)]
