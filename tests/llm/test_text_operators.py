@@ -149,6 +149,13 @@ def test_long_keys_count_beside_a_login(spark):
     assert [(s.start, s.end) for s in secret_scan.find_secrets(docs).first().spans] == [(0, 11), (12, 164)]
 
 
+def test_parts_meet_when_one_is_long(spark):
+    # A made-up credential: its login ends 370 characters before its key.
+    text = "x " * 195 + "user: " + "k" * 54 + " x" * 184 + "  " + "Zx9aB3dE5fG7hJ9kL1mN3pQ"
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    assert [s.start for s in secret_scan.find_secrets(docs).first().spans] == [390, 820]
+
+
 def test_toxicity_on_held_out_rows(spark, none):
     # Made-up texts; "glorp" stands for an insult that only the labels tell of.
     rows = [(i, f"{'you glorpish idiot' if i % 3 == 0 else 'a kind word'} {WORDS[i % 15]} {WORDS[i % 7]}", int(i % 3 == 0)) for i in range(600)]

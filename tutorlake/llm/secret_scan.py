@@ -49,7 +49,8 @@ def _linked(parts: DataFrame) -> DataFrame:
     stretch = F.explode(F.sequence(F.floor((F.col("start") - SCOPE) / SCOPE), F.floor((F.col("end") + SCOPE) / SCOPE)))
     near = parts.select("row", F.col("role").alias("near_role"), F.col("kind").alias("near_kind"), F.col("start").alias("near_start"),
                         F.col("end").alias("near_end"), stretch.alias("stretch"))
-    met = weak.withColumn("stretch", F.floor(F.col("start") / SCOPE)).join(near, ["row", "stretch"]).where(
+    own = F.explode(F.sequence(F.floor(F.col("start") / SCOPE), F.floor(F.col("end") / SCOPE)))
+    met = weak.withColumn("stretch", own).join(near, ["row", "stretch"]).where(
         (F.col("near_start") < F.col("end") + SCOPE) & (F.col("near_end") > F.col("start") - SCOPE)
         & ((F.col("near_end") <= F.col("start")) | (F.col("near_start") >= F.col("end"))))
     roles = met.groupBy("row", "kind", "role", "start", "end").agg(
