@@ -42,16 +42,11 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeats or leaves out documents so that sources meet their target weights.
 
-    A document taken in part gives its first words; that is one per source.
+    The one document per source that is due in part gives a whole copy or none, whichever is nearer.
     """
-    taken = keep(mix_sources(docs).select("doc_id", "size", "copies", "taken").where("taken > 0").dropDuplicates(["doc_id"]), "mix")
-    part = F.col("taken") - F.col("copies") * F.col("size")
-    counts = F.concat(F.array_repeat(F.col("size"), F.col("copies").cast("int")), F.when(part > 0, F.array(part)).otherwise(F.expr("cast(array() as array<bigint>)")))
-    copies = docs.join(taken.select("doc_id", "size", F.explode(counts).alias("words")), "doc_id")
-    beginning = F.expr(rf"regexp_extract(text, concat('^[\\x20\\x09-\\x0D]*+(?:[^\\x20\\x09-\\x0D]++[\\x20\\x09-\\x0D]*+){{', words, '}}+'), 0)")
-    text = F.when(F.col("words") < F.col("size"), beginning).otherwise(F.col("text"))
-    length = F.when(F.col("words") < F.col("size"), F.length(text)).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)
-    return copies.withColumns({"text": text, "n_chars": length}).select(docs.columns)
+    taken = keep(mix_sources(docs).select("doc_id", "size", "taken").where("taken > 0").dropDuplicates(["doc_id"]), "mix")
+    copies = F.round(F.col("taken") / F.col("size")).cast("int")
+    return docs.join(taken.select("doc_id", F.explode(F.array_repeat("size", copies))).select("doc_id"), "doc_id").select(docs.columns)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+import corpus_pipeline
 from tutorlake.llm import bpe, exact_dedup, jaccard_join, line_dedup, mixing, pii, secret_scan, toxicity
 
 WORDS = "one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen".split()
@@ -112,6 +113,13 @@ def test_mix_meets_each_target(docs, none):
     assert mixing.mix_sources(none).count() == 0
 
 
+def test_mixed_documents_stay_whole(spark):
+    rows = [(i, f"{LONG} {i}", f"s{i % 2}", len(f"{LONG} {i}")) for i in range(5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars int")
+    mixed = corpus_pipeline.mix(spark, docs, "").collect()
+    assert mixed and {tuple(r) for r in mixed} <= set(rows)
+
+
 def test_tokens_match_the_tokenizers_library(docs, none):
     tokenizers = pytest.importorskip("tokenizers")
     if not os.environ.get("TOKENIZER_DIR"):
