@@ -2,9 +2,9 @@
 
 This is prefix doubling over a sample of positions. A position is sampled if the `FIRST` bytes
 from it hash lowest in some string of `LEAST` bytes, so equal strings sample the same place. Spark
-ranks the sampled positions by these first bytes and drops those that no other document has. The
-others are ranked again by the strings of `LEAST` bytes around them, made of pairs of shorter
-strings at growing offsets. Of equal strings, the one in the document with the smallest id stays.
+ranks the sampled positions by these first bytes and drops those that no other document has. Of the
+others, those whose whole surroundings an earlier document has are settled. The rest are ranked again
+by the strings of `LEAST` bytes around them, made of pairs of shorter strings at growing offsets.
 """
 
 from __future__ import annotations
@@ -31,6 +31,8 @@ GROUP = 100_000
 #: Positions with the same first bytes beyond which their strings are dealt to tasks one by one.
 HOT = 50_000
 _AROUND = REACH + LEAST
+#: What is known of a sampled position: nothing yet; that some strings around it may repeat, or that all do. The last tells others only.
+ASKS, OPEN, COVERED, TELLS = range(4)
 _BYTES = np.random.default_rng(13).integers(0, 1 << 64, 256, dtype=np.uint64)
 _BASE = 0x9E3779B97F4A7C15
 #: Stands for what lies outside of a text; UTF-8 has no such byte.
@@ -95,42 +97,45 @@ def _pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
             start = stop
 
 
-def _first_bytes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each row's sampled hashes, once. Those that documents of a piece share are known to repeat; the first and the last ask for all of them."""
-    for rows, _, text, ends in _pieces(batches):
+def _ranked(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each sampled position with the ranks of its first bytes and of all bytes around it, and what the texts of a piece tell about it."""
+    for rows, texts, text, ends in _pieces(batches):
         at, first = _sample(text, ends)
         row = np.searchsorted(ends, at, side="right")
+        start = (ends - [len(x) for x in texts])[row]
+        around = np.append(mix(_hashes(text, _AROUND)), np.uint64(0)) if len(text) >= _AROUND else np.zeros(1, dtype=np.uint64)
+        own = mix(first.view(np.uint64) ^ rows.column("row").to_numpy()[row].view(np.uint64))  # near an end there is less to compare
+        inside = (at - REACH >= start) & (at + LEAST <= ends[row])
+        around = np.where(inside, around[np.where(inside, at - REACH, -1)], own).view(np.int64)
         ids = rows.column("doc_id").to_numpy()[row]
-        order = np.lexsort((row, ids, first))
-        first, row, ids = first[order], row[order], ids[order]
-        new = _changes(first) | _changes(row)
-        first, row, ids = first[new], row[new], ids[new]
-        opens = _changes(first)
-        closes = np.append(opens[1:], True)[: len(opens)]
-        known = (ids[closes] != ids[opens])[np.cumsum(opens) - 1]
-        ask = opens | closes | ~known
-        take = np.concatenate([np.flatnonzero(known), np.flatnonzero(ask)])
+        order = np.lexsort((ids, around, first))
+        first, around, ids, row, at = first[order], around[order], ids[order], row[order], (at - start)[order]
+        opens, alike = _changes(first), _changes(first) | _changes(around)
+        role = np.where(ids > ids[alike][np.cumsum(alike) - 1], COVERED, ASKS)
+        groups, group = np.flatnonzero(opens), np.cumsum(opens) - 1
+        low, high, kinds = (f.reduceat(x, groups)[group] if len(groups) else x for f, x in ((np.minimum, ids), (np.maximum, ids), (np.add, alike.astype(int))))
+        mixed = (low < high) & (kinds > 1)
+        role[mixed & (role == ASKS)] = OPEN
+        tells = np.flatnonzero(mixed & (opens | np.append(opens[1:], True)[: len(opens)] | (ids == low) | (ids == high)))
+        take = np.append(np.arange(len(at)), tells)
+        role = np.append(role, np.full(len(tells), TELLS))
         yield pa.RecordBatch.from_arrays(
-            [pa.array(first[take]), pa.array(ids[take]), rows.column("row").take(pa.array(row[take])),
-             pa.array(np.arange(len(take)) < known.sum())], ["first", "doc_id", "row", "known"])
+            [pa.array(first[take]), pa.array(around[take]), pa.array(ids[take]), rows.column("row").take(pa.array(row[take])),
+             pa.array(at[take].astype(np.int32)), pa.array(role.astype(np.int8))], ["first", "around", "doc_id", "row", "at", "role"])
 
 
 def _surroundings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes around each sampled position whose first bytes are listed in `firsts`."""
+    """The bytes around each position in `places`."""
     for rows, texts, text, ends in _pieces(batches):
-        at, first = _sample(text, ends)
-        row = np.searchsorted(ends, at, side="right")
-        lists = rows.column("firsts")
-        listed = lists.flatten().to_numpy()
-        owner = np.repeat(np.arange(len(rows)), lists.value_lengths().to_numpy())
-        wanted = np.isin(mix(first.view(np.uint64) + row.astype(np.uint64)), mix(listed.view(np.uint64) + owner.astype(np.uint64)))
-        at, first, row = at[wanted], first[wanted], row[wanted]
-        start = ends[row] - np.array([len(x) for x in texts])[row]
-        place = at[:, None] + np.arange(-REACH, LEAST)
-        around = np.where((place >= start[:, None]) & (place < ends[row][:, None]), text[np.clip(place, 0, max(0, len(text) - 1))], _OUTSIDE).astype(np.uint8)
+        row = np.repeat(np.arange(len(rows)), rows.column("places").value_lengths().to_numpy())
+        at, start = rows.column("places").flatten().to_numpy(), (ends - [len(x) for x in texts])[row]
+        place = (at + start)[:, None] + np.arange(-REACH, LEAST)
+        inside = (place >= start[:, None]) & (place < ends[row][:, None])
+        around = np.where(inside, text[np.where(inside, place, 0)], _OUTSIDE).astype(np.uint8)
+        first = mix(_hashes(around[:, REACH : REACH + FIRST], FIRST)[:, 0]).view(np.int64)
         offsets = pa.py_buffer((np.arange(len(at) + 1) * _AROUND).astype(np.int32))
         yield pa.RecordBatch.from_arrays(
-            [pa.array(first), rows.column("doc_id").take(pa.array(row)), rows.column("row").take(pa.array(row)), pa.array((at - start).astype(np.int32)),
+            [pa.array(first), rows.column("doc_id").take(pa.array(row)), rows.column("row").take(pa.array(row)), pa.array(at),
              pa.Array.from_buffers(pa.binary(), len(at), [None, offsets, pa.py_buffer(around.tobytes())])], ["first", "doc_id", "row", "at", "around"])
 
 
@@ -190,9 +195,9 @@ def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _around_listed(docs: DataFrame, listed: DataFrame) -> DataFrame:
-    """What surrounds the sampled positions `listed` (row, first)."""
-    lists = keep(listed.groupBy("row").agg(F.collect_set("first").alias("firsts")), "repeated-starts")
-    return bitfilter.likely_in(docs, "row", lists).join(lists, "row").select("doc_id", "row", "text", "firsts").mapInArrow(
+    """What surrounds the sampled positions `listed` (row, at)."""
+    lists = keep(listed.groupBy("row").agg(F.collect_set("at").alias("places")), "open-places")
+    return bitfilter.likely_in(docs, "row", lists).join(lists, "row").select("doc_id", "row", "text", "places").mapInArrow(
         _surroundings, "first long, doc_id long, row long, at int, around binary")
 
 
@@ -209,15 +214,21 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text")).withColumn("row", F.xxhash64("doc_id", "text"))
     named = docs.where("doc_id is not null")
-    ranked = named.mapInArrow(_first_bytes, "first long, doc_id long, row long, known boolean")
-    # Rows that need no answer stay apart from the others, so a very common string doesn't meet in one task.
-    alike = "partition by first, if(known, row, 0)"
-    repeated = keep(ranked.selectExpr("first", "row", "known", f"min(doc_id) over ({alike}) < max(doc_id) over ({alike}) as asked")
-                    .where("known or asked").select("first", "row"), "repeated-positions")
+    ranked = named.mapInArrow(_ranked, "first long, around long, doc_id long, row long, at int, role byte")
+    # Positions that need no answer stay apart from the others, so a very common string doesn't meet in one task.
+    ranked = ranked.withColumn("apart", F.expr(f"if(role in ({OPEN}, {COVERED}), row, 0)"))
+    ranked = ranked.withColumn("smallest", F.expr("min(doc_id) over (partition by first, apart, around)"))
+    same = "over (partition by first, apart)"
+    mixed = f"min(doc_id) {same} < max(doc_id) {same} and min(around) {same} < max(around) {same}"
+    known = keep(ranked.withColumn("mixed", F.expr(mixed)).where(f"role <> {TELLS}").selectExpr(
+        "first", "row", "at", f"case when role <> {ASKS} then role when doc_id > smallest then {COVERED} when mixed then {OPEN} end as role")
+        .where("role is not null"), "repeated-positions")
+    whole = known.where(f"role = {COVERED}").select("row", "at", F.lit((1 << REACH + 1) - 1).alias("bits"))
+    repeated = known.where(f"role = {OPEN}")
     common = keep(repeated.groupBy("first").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > HOT).select("first"), "common-strings")
     groups = F.lit(max(1, repeated.count() // GROUP))
-    found = _around_listed(named, repeated.join(common, "first", "left_anti")).groupBy(
-        F.pmod("first", groups)).applyInArrow(_seen_before, "row long, at int, bits long")
+    found = whole.unionByName(_around_listed(named, repeated.join(common, "first", "left_anti")).groupBy(
+        F.pmod("first", groups)).applyInArrow(_seen_before, "row long, at int, bits long"))
     if not common.isEmpty():
         strings = keep(_around_listed(named, repeated.join(common, "first", "left_semi")).mapInArrow(
             _single_strings, "string long, doc_id long, row long, at int, bits long"), "common-surroundings")
