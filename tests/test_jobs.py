@@ -36,6 +36,41 @@ def test_member_mart_day_by_day_equals_all_days(spark, warehouse):
                      member.MEMBER_PAYMENT_HISTORY_SQL)
 
 
+def _files(warehouse):
+    """Every stored file with its time of writing."""
+    return {os.path.join(root, f): os.stat(os.path.join(root, f)).st_mtime_ns
+            for root, _, files in os.walk(warehouse) for f in files if f.endswith(".parquet")}
+
+
+@pytest.mark.parametrize("size", ["sf0.001", "odd"])
+def test_member_mart_of_one_day_alone(spark, size):
+    folder = data_dir(size)
+    assert_same_rows(jobs.member_mart_day(spark, folder), duckdb_over(folder), jobs.MEMBER_MART_DAY_SQL,
+                     ["report", "name", "uid", "num", "paymoney", "dt", "dn"])
+
+
+def test_a_day_leaves_other_days_alone(spark, warehouse):
+    folder = data_dir("sf0.001")
+    jobs.run_member_mart(spark, folder, warehouse, day="20190720")
+    before = {f: t for f, t in _files(warehouse).items() if "dt=" in f}
+    assert before and all("dt=20190720" in f for f in before)
+    for _ in range(2):  # the second run changes nothing
+        jobs.run_member_mart(spark, folder, warehouse, day="20190722")
+        after = _files(warehouse)
+        assert all(after.get(f) == t for f, t in before.items())
+        assert {f.split("dt=")[1][:8] for f in after if "dt=" in f} == {"20190720", "20190722"}
+        assert_same_rows(jobs.stored_member_reports(spark, warehouse, "20190722"), duckdb_over(folder), jobs.MEMBER_MART_DAY_SQL)
+
+
+@pytest.mark.parametrize("run, table", [(jobs.run_quiz_mart, "dwd/dwd_qz_chapter"), (jobs.run_sales_mart, "dwd/dwd_course_pay")])
+def test_a_day_of_the_other_marts_equals_all_days(spark, run, table):
+    folder, day = data_dir("sf0.001"), "20190722"
+    one, every = (tempfile.mkdtemp(prefix="tutorlake-wh-") for _ in range(2))
+    out = run(spark, folder, one, day=day)
+    assert rows_of_spark(out) == rows_of_spark(run(spark, folder, every).where(F.col("dt") == day)) != []
+    assert {f.split("dt=")[1][:8] for f in _files(os.path.join(one, table))} == {day}
+
+
 def test_quiz_mart(spark, warehouse):
     folder = data_dir("sf0.01")
     assert_same_rows(jobs.run_quiz_mart(spark, folder, warehouse), duckdb_over(folder), quiz.PAPER_PASS_RATE_SQL)

@@ -191,3 +191,21 @@ def test_changelog_compaction_keeps_latest_rows(spark):
     table.upsert(spark.createDataFrame([("p0", 6), ("q6", 106)], "province string, num long"), 6)
     assert dict(tuple(r) for r in table.read(spark).collect()) == expected
     assert sinks.list_versions(spark, table.base_path) == [2, 4, 6]
+
+
+def test_partition_text_survives_a_write(spark):
+    """Empty, null and odd days and tenants made up for the test come back as they were."""
+    values = ["20190722", "", None, "~", "~x", "__HIVE_DEFAULT_PARTITION__", "a/b=c %"]
+    df = spark.createDataFrame([(i, str(i), dt, dn) for i, (dt, dn) in enumerate((a, b) for a in values for b in values)],
+                               "id int, orderid string, dt string, dn string")
+    want = sorted(map(repr, df.collect()))
+    path = tempfile.mkdtemp() + "/t"
+    sinks.write_partitions(df, path, ("dt", "dn"))
+    assert sorted(map(repr, sinks.read_partitioned(spark, path, df.schema).select(df.columns).collect())) == want
+    assert sinks.read_day(spark, path, df.schema, "").count() == len(values)
+    sinks.write_snapshot(df, path + "-versions", 0, ("dn",))
+    stored = sinks.latest_snapshot(spark, path + "-versions", df.schema, partition_by=("dn",))
+    assert sorted(map(repr, stored.select(df.columns).collect())) == want
+    sinks.write_bucketed(df, "partition_text", path + "-buckets", ("dt", "dn"), "orderid", 3)
+    assert sorted(map(repr, sinks.read_bucketed(spark, "partition_text", ("dt", "dn")).select(df.columns).collect())) == want
+    spark.sql("DROP TABLE partition_text")

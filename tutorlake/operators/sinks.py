@@ -9,11 +9,32 @@ handing it to one writer.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SUCCESS_MARKER = "_SUCCESS"
+# Partition folders hold empty text and null alike, so text they would lose is stored behind a mark.
+_MARK = "~"
+_LOST_TEXTS = ("", "__HIVE_DEFAULT_PARTITION__")
+
+
+def _text_columns(df: DataFrame, names) -> list[str]:
+    return [c for c in names if df.schema[c].dataType == T.StringType()]
+
+
+def to_folder_text(df: DataFrame, partition_by) -> DataFrame:
+    """``df`` with partition text as folders can hold it; ``from_folder_text`` reverses this."""
+    def stored(value: Column) -> Column:
+        return F.when(value.isin(*_LOST_TEXTS) | value.startswith(_MARK), F.concat(F.lit(_MARK), value)).otherwise(value)
+    return df.withColumns({c: stored(F.col(c)) for c in _text_columns(df, partition_by)})
+
+
+def from_folder_text(df: DataFrame, partition_by) -> DataFrame:
+    """A stored table with its partition text as it was written. Filters on it still skip folders."""
+    def written(value: Column) -> Column:
+        return F.when(value.startswith(_MARK), F.regexp_replace(value, f"^{_MARK}", "")).otherwise(value)
+    return df.withColumns({c: written(F.col(c)) for c in _text_columns(df, partition_by)})
 
 
 def write_partitions(
@@ -25,7 +46,7 @@ def write_partitions(
 ) -> None:
     """Replace the partitions of ``path`` that ``df`` holds; leave the others."""
     writer = (
-        df.hint("rebalance", *partition_by)
+        to_folder_text(df, partition_by).hint("rebalance", *partition_by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("compression", compression)
@@ -35,9 +56,11 @@ def write_partitions(
     writer.partitionBy(*partition_by).parquet(path)
 
 
-def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_partitioned(spark: SparkSession, path: str, schema: T.StructType,
+                     partition_by: tuple[str, ...] = ("dt", "dn")) -> DataFrame:
     """Read a partitioned table with its declared schema (partition values stay text)."""
-    return spark.read.schema(schema).option("basePath", path).parquet(path)
+    table = spark.read.schema(schema).option("basePath", path).parquet(path)
+    return from_folder_text(table, [c for c in partition_by if c in schema.fieldNames()])
 
 
 def read_day(
@@ -48,8 +71,9 @@ def read_day(
     The day is compared as text, so the filter prunes partition folders
     (``PartitionFilters``) and only the chosen columns are read.
     """
-    table = read_partitioned(spark, path, schema).where(F.col("dt") == day)
-    return table.select(*(columns or schema.fieldNames()))
+    stored_day = _MARK + day if day in _LOST_TEXTS or day.startswith(_MARK) else day
+    table = read_partitioned(spark, path, schema, ()).where(F.col("dt") == stored_day)
+    return from_folder_text(table, [c for c in ("dt", "dn") if c in table.columns]).select(*(columns or schema.fieldNames()))
 
 
 def write_bucketed(
@@ -69,7 +93,7 @@ def write_bucketed(
     """
     bucket_id = F.pmod(F.hash(F.col(bucket_column)), F.lit(buckets))
     (
-        df.repartition(*[F.col(c) for c in partition_by], bucket_id)
+        to_folder_text(df, partition_by).repartition(*[F.col(c) for c in partition_by], bucket_id)
         .write.mode("overwrite")
         .option("path", path)
         .partitionBy(*partition_by)
@@ -79,6 +103,11 @@ def write_bucketed(
     )
 
 
+def read_bucketed(spark: SparkSession, table: str, partition_by: tuple[str, ...]) -> DataFrame:
+    """A table that ``write_bucketed`` wrote."""
+    return from_folder_text(spark.table(table), partition_by)
+
+
 def _fs_and_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -112,7 +141,7 @@ def write_snapshot(df: DataFrame, root: str, version: int, partition_by: tuple[s
     same version (a replayed stream batch) replaces it with the same rows.
     """
     path = snapshot_path(root, version)
-    writer = df.write.mode("overwrite")
+    writer = to_folder_text(df, partition_by).write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -120,13 +149,13 @@ def write_snapshot(df: DataFrame, root: str, version: int, partition_by: tuple[s
 
 
 def latest_snapshot(
-    spark: SparkSession, root: str, schema: T.StructType, before: int | None = None
+    spark: SparkSession, root: str, schema: T.StructType, before: int | None = None, partition_by: tuple[str, ...] = ()
 ) -> DataFrame | None:
     """The newest committed snapshot (older than ``before`` if given), or None."""
     versions = [v for v in list_versions(spark, root) if before is None or v < before]
     if not versions:
         return None
-    return spark.read.schema(schema).parquet(snapshot_path(root, versions[-1]))
+    return from_folder_text(spark.read.schema(schema).parquet(snapshot_path(root, versions[-1])), partition_by)
 
 
 def next_version(spark: SparkSession, root: str) -> int:

@@ -21,8 +21,13 @@ def source_lines(spark: SparkSession, raw_dir: str, spec: TableSpec) -> DataFram
     return raw.log_lines(spark, raw_dir, spec.source)
 
 
-def detail_table(spark: SparkSession, raw_dir: str, spec: TableSpec) -> DataFrame:
-    return cleanse(source_lines(spark, raw_dir, spec), spec)
+def detail_table(spark: SparkSession, raw_dir: str, spec: TableSpec, day: str | None = None) -> DataFrame:
+    """The typed rows of a table, or those of one day if it has days."""
+    lines = source_lines(spark, raw_dir, spec)
+    if day is None or "dt" not in spec.columns:
+        return cleanse(lines, spec)
+    # A line of the day names it, unless it escapes characters; other lines needn't be parsed.
+    return cleanse(lines.where(F.col("line").contains(day) | F.col("line").contains("\\u")), spec).where(F.col("dt") == day)
 
 
 def object_lines(spark: SparkSession, raw_dir: str) -> DataFrame:

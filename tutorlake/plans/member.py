@@ -414,3 +414,18 @@ MEMBERS_BY_AD_SQL = compose(_count_by("adname"), *_PROFILE_STEPS)
 MEMBERS_BY_LEVEL_SQL = compose(_count_by("memberlevel"), *_PROFILE_STEPS)
 MEMBERS_BY_VIP_LEVEL_SQL = compose(_count_by("vip_level"), *_PROFILE_STEPS)
 TOP3_MEMBER_PAY_SQL = compose(_TOP3_MEMBER_PAY, *_PROFILE_STEPS)
+
+
+def day_reports_sql(day: str) -> str:
+    """The seven reports of one day, stacked."""
+    counts = [
+        f"SELECT '{report}' AS report, {column} AS name, NULL::INTEGER AS uid, COUNT(*) AS num, "
+        f"NULL::DECIMAL(10,4) AS paymoney, dt, dn FROM day_members GROUP BY {column}, dt, dn"
+        for report, column in [
+            ("members_by_regurl", "appregurl"), ("members_by_site", "sitename"), ("members_by_regsource", "regsourcename"),
+            ("members_by_ad", "adname"), ("members_by_level", "memberlevel"), ("members_by_vip_level", "vip_level")]
+    ]
+    top = (f"SELECT 'top3_member_pay' AS report, memberlevel AS name, uid, rownum::BIGINT AS num, paymoney, dt, dn "
+           f"FROM top3 WHERE dt = '{day}'")
+    return compose(" UNION ALL ".join([*counts, top]), *_PROFILE_STEPS, ("top3", _TOP3_MEMBER_PAY),
+                   ("day_members", f"SELECT * FROM dws_member WHERE dt = '{day}'"))

@@ -20,13 +20,15 @@ All four return the same rows.
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tutorlake.functions.numeric import ratio_half_up
-from tutorlake.operators.cleanse import type_text_columns
+from tutorlake.operators.cleanse import TableSpec, type_text_columns
 from tutorlake.operators.joins import bounded_broadcast, salted_left_join
-from tutorlake.operators.sinks import write_bucketed
+from tutorlake.operators.sinks import read_bucketed, write_bucketed
 from tutorlake.plans import detail
 from tutorlake.plans import specs as S
 from tutorlake.plans.detail import DETAIL_SQL
@@ -110,36 +112,30 @@ def course_cart_share(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- bucketed tables
 
-def write_cluster_tables(spark: SparkSession, raw_dir: str, database: str, location: str) -> tuple[str, str]:
-    """Write the text copies of the cart and payment logs bucketed by order id.
-
-    Returns the qualified names of the cart and payment tables.
-    """
+def write_cluster_table(spark: SparkSession, raw_dir: str, spec: TableSpec, database: str, location: str) -> DataFrame:
+    """Write the text copy of the cart or payment log bucketed by order id, and return it as stored."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
-    names = []
-    for spec in (S.DWD_COURSE_SHOPPING_CART_CLUSTER, S.DWD_COURSE_PAY_CLUSTER):
-        rows = detail.detail_table(spark, raw_dir, spec)
-        table = f"{database}.{spec.name}"
-        write_bucketed(rows, table, f"{location}/{spec.name}", ("dt", "dn"), "orderid", BUCKETS)
-        names.append(table)
-    return names[0], names[1]
+    table = f"{database}.{spec.name}"
+    write_bucketed(detail.detail_table(spark, raw_dir, spec), table, f"{location}/{spec.name}", spec.partition_by, "orderid", BUCKETS)
+    return read_bucketed(spark, table, spec.partition_by)
+
+
+def database_name(location: str) -> str:
+    """The database that keeps the bucketed tables of a folder, the same in every run."""
+    return f"tutorlake_{zlib.crc32(location.encode()):08x}"
 
 
-def _scratch_database(spark: SparkSession) -> tuple[str, str]:
+def _scratch_table(spark: SparkSession, raw_dir: str, spec: TableSpec) -> DataFrame:
     location = work_location(spark, "sales")
-    return f"tutorlake_{location.rsplit('-', 1)[-1]}", location
+    return write_cluster_table(spark, raw_dir, spec, database_name(location), location)
 
 
 def dwd_course_shopping_cart_cluster(spark: SparkSession, raw_dir: str) -> DataFrame:
-    database, location = _scratch_database(spark)
-    cart, _ = write_cluster_tables(spark, raw_dir, database, location)
-    return spark.table(cart)
+    return _scratch_table(spark, raw_dir, S.DWD_COURSE_SHOPPING_CART_CLUSTER)
 
 
 def dwd_course_pay_cluster(spark: SparkSession, raw_dir: str) -> DataFrame:
-    database, location = _scratch_database(spark)
-    _, pay = write_cluster_tables(spark, raw_dir, database, location)
-    return spark.table(pay)
+    return _scratch_table(spark, raw_dir, S.DWD_COURSE_PAY_CLUSTER)
 
 
 # ---------------------------------------------------------------- queries
@@ -162,9 +158,8 @@ def sale_detail_broadcast(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def sale_detail_bucketed(spark: SparkSession, raw_dir: str) -> DataFrame:
-    database, location = _scratch_database(spark)
-    cart, pay = write_cluster_tables(spark, raw_dir, database, location)
-    return build_sale_detail_bucketed(spark.table(cart), spark.table(pay), detail.dwd_sale_course(spark, raw_dir))
+    return build_sale_detail_bucketed(
+        dwd_course_shopping_cart_cluster(spark, raw_dir), dwd_course_pay_cluster(spark, raw_dir), detail.dwd_sale_course(spark, raw_dir))
 
 
 # ---------------------------------------------------------------- reference SQL
