@@ -16,6 +16,8 @@ BATCH_CASES = {
 
 STREAM_CASES = {
     "register_running_total": (Q.register_running_total, Q.REGISTER_RUNNING_TOTAL_SQL),
+    "register_closed_windows": (Q.register_closed_windows, Q.REGISTER_CLOSED_WINDOWS_SQL),
+    "register_batch_totals": (Q.register_batch_totals, Q.REGISTER_BATCH_TOTALS_SQL),
     "register_sliding_count": (Q.register_sliding_count, Q.REGISTER_SLIDING_COUNT_SQL),
     "point_question_history": (Q.point_question_history, Q.POINT_QUESTION_HISTORY_SQL),
     "point_mastery": (Q.point_mastery, Q.POINT_MASTERY_SQL),
@@ -78,3 +80,30 @@ def test_closed_windows_are_final_counts(spark):
     assert closed.exceptAll(every).count() == 0
     latest_end = every.agg(F.max("window_end")).first()[0]
     assert closed.where(F.col("window_end") > latest_end).count() == 0
+
+
+@pytest.mark.parametrize("slices", [1, 5])
+def test_batch_sizes_and_restarts_change_no_registration_table(spark, capfd, slices):
+    from tutorlake.streaming import jobs
+    folder = data_dir("odd")
+    tables = Q._register_run(spark, folder, "totals", "closed_windows", "steps", slices=slices)
+    con = duckdb_over(folder)
+    assert_same_rows(tables.closed_windows.read(spark), con, Q.REGISTER_CLOSED_WINDOWS_SQL,
+                     ["window_start", "window_end", "app_name", "num"])
+    totals = jobs.totals_after_steps(tables.steps.read(spark))
+    assert_same_rows(totals, con, Q.REGISTER_BATCH_TOTALS_SQL, ["batch_end", "app_name", "num"])
+    last = totals.agg(F.max("batch_end")).first()[0]
+    final = {r.app_name: r.num for r in tables.totals.read(spark).collect()}
+    assert {r.app_name: r.num for r in totals.where(F.col("batch_end") == last).collect()} == final
+    shown = [line for line in capfd.readouterr().err.splitlines() if "registrations after batch" in line]
+    assert len(shown) >= slices and all(f"{name} {num}" in shown[-1] for name, num in final.items())
+
+
+def test_totals_continue_over_days_and_silent_platforms(spark):
+    from tutorlake.streaming import jobs
+    rows = [("2019-07-20 23:59:58", "PC"), ("2019-07-20 23:59:59", "PC"), ("2019-07-21 00:00:00", "APP"), ("2019-07-23 10:00:02", "PC")]
+    feed = spark.createDataFrame(rows, "arrived string, app_name string").withColumn("arrived", F.col("arrived").cast("timestamp"))
+    counts = jobs.step_counts(feed)
+    got = sorted((str(r.batch_end), r.app_name, r.num) for r in jobs.totals_after_steps(counts.unionByName(counts.limit(0))).collect())
+    assert got == [("2019-07-21 00:00:00", "PC", 2), ("2019-07-21 00:00:03", "APP", 1), ("2019-07-21 00:00:03", "PC", 2),
+                   ("2019-07-23 10:00:03", "APP", 1), ("2019-07-23 10:00:03", "PC", 3)]

@@ -14,6 +14,7 @@ REGSOURCE_OTHER = "other"
 # Platform codes of the registration feed (labels differ from the channel names).
 PLATFORM_NAMES = {"1": "PC", "2": "APP"}
 PLATFORM_OTHER = "Other"
+PLATFORMS = (*PLATFORM_NAMES.values(), PLATFORM_OTHER)
 
 
 def mask_name_sql(v: str) -> str:

@@ -60,6 +60,8 @@ def arrival_slices(records: DataFrame, slices: int) -> list[DataFrame]:
     Bounds are approximate quantiles of ``arrived``. Equal arrival instants stay in
     one slice; records without one are in the first.
     """
+    if slices == 1:
+        return [records]
     time = F.col("arrived").cast("double")
     cuts = sorted(set(records.select(time.alias("_t")).approxQuantile("_t", [i / slices for i in range(1, slices)], 0.001)))
     nth = sum((F.coalesce(time >= cut, F.lit(False)).cast("int") for cut in cuts), F.lit(0))

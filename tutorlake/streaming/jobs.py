@@ -4,11 +4,13 @@ Each result is first defined as a function on a DataFrame of parsed records,
 which works on a batch table and a stream alike; the ``start_*`` functions wire
 those into streaming queries with checkpoints and serving-table sinks.
 
-* Registrations: running totals per platform (update mode, state per platform)
-  and counts in 60-second windows sliding every 6 seconds on the arrival time:
-  one query keeps every window's count up to date (update mode), another emits
-  each window once the watermark closes it (append mode); both drop the state
-  of closed windows.
+* Registrations: running totals per platform (update mode, state per platform),
+  shown after each batch, and counts in 60-second windows sliding every 6 seconds
+  on the arrival time: one query keeps every window's count up to date (update
+  mode), another emits each window once the watermark closes it (append mode);
+  both drop the state of closed windows. A fourth query counts steps of 3 seconds,
+  from which the totals after each step follow, also for platforms that were silent
+  in it. It keeps no state: each batch stores its own part of every step's count.
 * Knowledge points: one streaming aggregate per user, course and point feeds
   both the question history and the mastery table. Distinct questions are kept
   as a set in the state store (use the RocksDB state store at scale: this state
@@ -24,6 +26,7 @@ failure rewrites the same rows.
 
 from __future__ import annotations
 
+import sys
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -33,6 +36,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tutorlake.functions.ipv4 import field, ipv4_to_long
 from tutorlake.functions.numeric import ratio_half_up
+from tutorlake.functions.text import PLATFORMS
 from tutorlake.operators.joins import range_lookup
 from tutorlake.operators.serving import KeyedChangelog, ReplacedTable, merge_totals
 from tutorlake.streaming.parse import parse_page, parse_quiz, parse_register
@@ -91,6 +95,37 @@ SLIDING_SCHEMA = T.StructType([
 ])
 
 
+STEP_SCHEMA = T.StructType([
+    T.StructField("batch_end", T.TimestampType()), T.StructField("app_name", T.StringType()),
+    T.StructField("part", T.LongType()), T.StructField("num", T.LongType()),
+])
+
+
+def step_counts(registrations: DataFrame, length: str = "3 seconds") -> DataFrame:
+    """Records per platform in steps of arrival time, each named by its end."""
+    return registrations.groupBy(F.window("arrived", length)["end"].alias("batch_end"), "app_name").agg(
+        F.count(F.lit(1)).alias("num"))
+
+
+def totals_after_steps(counts: DataFrame) -> DataFrame:
+    """The running total of every platform seen so far, after each step that has records.
+
+    ``counts`` (``batch_end``, ``app_name``, ``num``) may hold a step's count in parts. Days are summed
+    apart and continued from the days before, so no window grows beyond a platform's steps of a day.
+    """
+    steps = counts.groupBy("batch_end").agg(
+        *[F.sum(F.when(F.col("app_name") == name, F.col("num")).otherwise(0)).alias(name) for name in PLATFORMS])
+    rows = steps.select("batch_end", F.to_date("batch_end").alias("_day"), F.explode(F.array(
+        *[F.struct(F.lit(name).alias("app_name"), F.col(name).alias("num")) for name in PLATFORMS])).alias("_r")).select(
+        "batch_end", "_day", "_r.*")
+    days = rows.groupBy("app_name", "_day").agg(F.sum("num").alias("_of_day"))
+    before = Window.partitionBy("app_name").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select("app_name", "_day", F.coalesce(F.sum("_of_day").over(before), F.lit(0)).alias("_before"))
+    within = Window.partitionBy("app_name", "_day").orderBy("batch_end").rowsBetween(Window.unboundedPreceding, 0)
+    totals = rows.withColumn("_within", F.sum("num").over(within)).join(days, ["app_name", "_day"])
+    return totals.select("batch_end", "app_name", (F.col("_before") + F.col("_within")).alias("num")).where("num > 0")
+
+
 class RegisterTables:
     def __init__(self, locations: StreamLocations):
         self.totals = KeyedChangelog(locations.table("register_running_total"), ["app_name"], RUNNING_TOTAL_SCHEMA)
@@ -100,24 +135,40 @@ class RegisterTables:
         # Windows the watermark has closed, each written once with its final count.
         self.closed_windows = KeyedChangelog(locations.table("register_closed_windows"),
                                              ["window_start", "app_name"], SLIDING_SCHEMA)
+        # Records per step and platform, in the parts that the stream's batches brought.
+        self.steps = KeyedChangelog(locations.table("register_step_counts"), ["batch_end", "app_name", "part"], STEP_SCHEMA)
+
+
+def show(title: str, rows: DataFrame) -> None:
+    """Print a small serving table for whoever watches the stream (standard error leaves results alone)."""
+    print(f"{title}: " + ", ".join(" ".join(str(v) for v in r) for r in sorted(rows.collect())), file=sys.stderr)
+
+
+REGISTER_OUTPUTS = ("totals", "windows", "closed_windows", "steps")
 
 
 def start_register_stream(feed: DataFrame, locations: StreamLocations, trigger: dict = LIVE_TRIGGER,
-                          watermark: str = "1 minute", preview: bool = False) -> list[StreamingQuery]:
+                          watermark: str = "1 minute", outputs: tuple[str, ...] = REGISTER_OUTPUTS) -> list[StreamingQuery]:
+    """Start the queries that keep the given tables of ``RegisterTables``."""
     tables = RegisterTables(locations)
     parsed = parse_register(feed)
-    queries = [
-        _start(running_totals(parsed), "register_running_total", locations, "update", tables.totals.upsert, trigger),
-        _start(sliding_counts(parsed, watermark=watermark), "register_sliding_count", locations, "update",
-               tables.windows.upsert, trigger),
-        _start(sliding_counts(parsed, watermark=watermark), "register_closed_windows", locations, "append",
-               tables.closed_windows.upsert, trigger),
-    ]
-    if preview:
-        queries.append(running_totals(parsed).writeStream.outputMode("complete").format("console")
-                       .option("checkpointLocation", locations.checkpoint("register_preview"))
-                       .trigger(**trigger).start())
-    return queries
+
+    def write_totals(batch: DataFrame, batch_id: int) -> None:
+        tables.totals.upsert(batch, batch_id)
+        show(f"registrations after batch {batch_id}", tables.totals.read(batch.sparkSession))
+
+    def write_steps(batch: DataFrame, batch_id: int) -> None:
+        tables.steps.upsert(step_counts(batch).withColumn("part", F.lit(batch_id).cast("long")), batch_id)
+
+    started = {
+        "totals": lambda: _start(running_totals(parsed), "register_running_total", locations, "update", write_totals, trigger),
+        "windows": lambda: _start(sliding_counts(parsed, watermark=watermark), "register_sliding_count", locations, "update",
+                                  tables.windows.upsert, trigger),
+        "closed_windows": lambda: _start(sliding_counts(parsed, watermark=watermark), "register_closed_windows", locations,
+                                         "append", tables.closed_windows.upsert, trigger),
+        "steps": lambda: _start(parsed, "register_step_counts", locations, "append", write_steps, trigger),
+    }
+    return [started[name]() for name in outputs]
 
 
 # ---------------------------------------------------------------- knowledge points

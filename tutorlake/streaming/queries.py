@@ -65,23 +65,34 @@ def parse_page_feed(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- registrations
 
-def _register_run(spark: SparkSession, raw_dir: str) -> jobs.RegisterTables:
-    locations = replay_feed(spark, raw.feed(spark, raw_dir, "register_feed"), "register_feed",
-                            _catch_up(jobs.start_register_stream))
-    return jobs.RegisterTables(locations)
+def _register_run(spark: SparkSession, raw_dir: str, *outputs: str, slices: int = 2) -> jobs.RegisterTables:
+    """Replay the registration feed to the queries that keep the given tables."""
+    def start(feed: DataFrame, locations: jobs.StreamLocations) -> list:
+        return jobs.start_register_stream(feed, locations, jobs.CATCH_UP_TRIGGER, outputs=outputs)
+    return jobs.RegisterTables(replay_feed(spark, raw.feed(spark, raw_dir, "register_feed"), "register_feed", start, slices))
 
 
 def register_running_total(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return _register_run(spark, raw_dir).totals.read(spark)
+    return _register_run(spark, raw_dir, "totals").totals.read(spark)
 
 
 def register_sliding_count(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return _register_run(spark, raw_dir).windows.read(spark)
+    return _register_run(spark, raw_dir, "windows").windows.read(spark)
+
+
+def register_closed_windows(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The sliding windows that the watermark has closed, each written once with its final count."""
+    return _register_run(spark, raw_dir, "closed_windows").closed_windows.read(spark)
+
+
+def register_batch_totals(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Each platform's running total after every 3 seconds in which someone registered."""
+    return jobs.totals_after_steps(_register_run(spark, raw_dir, "steps").steps.read(spark))
 
 
 def register_stream(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """The registration job end to end; returns the running totals."""
-    return register_running_total(spark, raw_dir)
+    """The registration job end to end, with all its tables; returns the running totals."""
+    return _register_run(spark, raw_dir, *jobs.REGISTER_OUTPUTS).totals.read(spark)
 
 
 # ---------------------------------------------------------------- knowledge points
@@ -207,6 +218,18 @@ FROM (SELECT (floor(epoch(arrived) / 6) - k) * 6 AS start_s, app_name
 GROUP BY start_s, app_name
 """
 
+# Windows end at the latest arrival minus one minute, and count what the sliding counts do.
+_CLOSED_WINDOWS = """
+SELECT * FROM sliding WHERE window_end <= (SELECT max(arrived) - INTERVAL 60 SECOND FROM registrations)
+"""
+
+_BATCH_TOTALS = """
+SELECT s.batch_end, r.app_name, COUNT(*) AS num
+FROM (SELECT DISTINCT make_timestamp(CAST((floor(epoch(arrived) / 3) + 1) * 3000000 AS BIGINT)) AS batch_end FROM registrations) s
+JOIN registrations r ON r.arrived < s.batch_end
+GROUP BY s.batch_end, r.app_name
+"""
+
 _QUESTION_HISTORY = """
 SELECT userid, courseid, pointid, array_to_string(list_sort(list_distinct(list(questionid))), ',') AS questionids,
   MIN(createtime) AS createtime
@@ -254,6 +277,8 @@ PARSE_QUIZ_FEED_SQL = _PARSE_QUIZ
 PARSE_PAGE_FEED_SQL = _PARSE_PAGE
 REGISTER_RUNNING_TOTAL_SQL = compose(_RUNNING_TOTAL, ("registrations", _PARSE_REGISTER))
 REGISTER_SLIDING_COUNT_SQL = compose(_SLIDING_COUNT, ("registrations", _PARSE_REGISTER))
+REGISTER_CLOSED_WINDOWS_SQL = compose(_CLOSED_WINDOWS, ("registrations", _PARSE_REGISTER), ("sliding", _SLIDING_COUNT))
+REGISTER_BATCH_TOTALS_SQL = compose(_BATCH_TOTALS, ("registrations", _PARSE_REGISTER))
 POINT_QUESTION_HISTORY_SQL = compose(_QUESTION_HISTORY, ("answers", _PARSE_QUIZ))
 POINT_MASTERY_SQL = compose(_MASTERY, ("answers", _PARSE_QUIZ))
 PAGE_JUMP_COUNTS_SQL = compose(_JUMPS, ("views", _PARSE_PAGE))
