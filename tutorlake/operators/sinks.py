@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tutorlake.session import work_location
+
 SUCCESS_MARKER = "_SUCCESS"
 # Partition folders hold empty text and null alike, so text they would lose is stored behind a mark.
 _MARK = "~"
@@ -37,6 +39,17 @@ def from_folder_text(df: DataFrame, partition_by) -> DataFrame:
     return df.withColumns({c: written(F.col(c)) for c in _text_columns(df, partition_by)})
 
 
+def store(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate table to the session's shared work folder and return it as stored.
+
+    Steps that repeat, or that come after a long one, then reread files instead of computing again,
+    also when an executor is lost.
+    """
+    path = work_location(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_partitions(
     df: DataFrame,
     path: str,
