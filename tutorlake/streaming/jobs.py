@@ -73,6 +73,28 @@ def _start(df: DataFrame, name: str, locations: StreamLocations, mode: str, batc
             .start())
 
 
+# ---------------------------------------------------------------- intake
+
+INTAKE_SCHEMA = T.StructType([
+    T.StructField("value", T.StringType()), T.StructField("partition", T.IntegerType()), T.StructField("batch", T.LongType()),
+])
+
+
+def start_intake(feed: DataFrame, locations: StreamLocations, trigger: dict = LIVE_TRIGGER) -> list[StreamingQuery]:
+    """Store the records of a capped topic with the partition and the batch that brought them.
+
+    A batch has a folder of its own, so one that is run again after a failure replaces its records.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.select("value", "partition").write.mode("overwrite").parquet(f"{locations.table('intake')}/batch={batch_id}")
+
+    return [_start(feed, "intake", locations, "append", write, trigger)]
+
+
+def read_intake(spark: SparkSession, locations: StreamLocations) -> DataFrame:
+    return spark.read.schema(INTAKE_SCHEMA).parquet(locations.table("intake"))
+
+
 # ---------------------------------------------------------------- registrations
 
 def running_totals(registrations: DataFrame) -> DataFrame:

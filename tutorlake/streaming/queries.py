@@ -174,6 +174,16 @@ def topic_publish(spark: SparkSession, raw_dir: str) -> DataFrame:
     return read_batch(spark, topic)
 
 
+def topic_source(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Every registration record with its partition and the capped batch that took it from a waiting topic."""
+    work = work_location(spark, "topic_source")
+    topic = Topic("register_topic", folder=f"{work}/topics", partitions=4)
+    publish(raw.feed(spark, raw_dir, "register_feed"), topic)
+    locations = jobs.StreamLocations(f"{work}/serving", f"{work}/checkpoints")
+    _await(jobs.start_intake(read_stream(spark, topic), locations, jobs.CATCH_UP_TRIGGER))
+    return jobs.read_intake(spark, locations)
+
+
 # ---------------------------------------------------------------- reference SQL
 # DuckDB statements over the raw feed tables. A stream's final serving table
 # must equal the batch statement over the whole feed.
