@@ -190,7 +190,10 @@ def test_changelog_compaction_keeps_latest_rows(spark):
         table.upsert(spark.createDataFrame(rows, "province string, num long"), batch)
     table.upsert(spark.createDataFrame([("p0", 6), ("q6", 106)], "province string, num long"), 6)
     assert dict(tuple(r) for r in table.read(spark).collect()) == expected
-    assert sinks.list_versions(spark, table.base_path) == [2, 4, 6]
+    # The newest base, and the one that a replay of its batch starts from.
+    assert sinks.newest_version(spark, table.base_path) == 6
+    assert sinks.newest_version(spark, table.base_path, before=6) == 4
+    assert sinks.newest_version(spark, table.base_path, before=4) is None
 
 
 def test_partition_text_survives_a_write(spark):

@@ -7,11 +7,13 @@ rewrites its own folder with the same rows, so a retry after a failure changes
 nothing, and each batch writes in proportion to what changed rather than to the
 table's size. Every ``compact_every`` batches the current rows are folded
 into a base snapshot, so a read covers one base and the few change sets after
-it.
+it. The change sets before the last base but one are then removed.
 
 ``ReplacedTable`` is a small table replaced whole after each batch (a
 leaderboard, a funnel); each batch writes a new version and readers take the
-newest committed one.
+newest committed one. The last few versions stay for readers that have begun.
+
+Each table removes only folders that it wrote itself since it was opened.
 
 ``merge_totals`` and ``merge_id_sets`` merge a batch's partial results into
 stored ones: totals add, id lists take the distinct union.
@@ -49,6 +51,8 @@ class KeyedChangelog:
         self.schema = schema
         self.stamp_update_time = stamp_update_time
         self.compact_every = compact_every
+        self._changes = sinks.OwnFolders()
+        self._bases = sinks.OwnFolders()
 
     @property
     def changes_path(self) -> str:
@@ -63,11 +67,24 @@ class KeyedChangelog:
         out = rows.select(*[F.col(f.name) for f in self.schema.fields])
         if self.stamp_update_time:
             out = out.withColumn(UPDATE_TIME, update_time())
-        out.write.mode("overwrite").parquet(f"{self.changes_path}/{BATCH}={batch_id:012d}")
+        spark = rows.sparkSession
+        path = f"{self.changes_path}/{BATCH}={batch_id:012d}"
+        self._changes.add(spark, batch_id, path)
+        out.write.mode("overwrite").parquet(path)
         if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
-            spark = rows.sparkSession
-            current = self._current(spark, upto=batch_id)
-            sinks.write_snapshot(current, self.base_path, batch_id)
+            self._compact(spark, batch_id)
+
+    def _compact(self, spark: SparkSession, batch_id: int) -> None:
+        """Fold the changes up to ``batch_id`` into a new base, and remove what only older bases need.
+
+        The base before it and the changes since stay: a replay of this batch starts from them.
+        """
+        previous = sinks.newest_version(spark, self.base_path, before=batch_id)
+        self._bases.add(spark, batch_id, sinks.snapshot_path(self.base_path, batch_id))
+        sinks.write_snapshot(self._current(spark, upto=batch_id), self.base_path, batch_id)
+        if previous is not None:
+            self._bases.remove_before(spark, previous)
+            self._changes.remove_before(spark, previous + 1)
 
     def _columns(self) -> list[str]:
         columns = [f.name for f in self.schema.fields]
@@ -82,11 +99,11 @@ class KeyedChangelog:
     def _current(self, spark: SparkSession, upto: int | None = None) -> DataFrame:
         """Each key's latest row (with its batch id), from the base and later change sets."""
         stored = self._stored_schema()
-        versions = [v for v in sinks.list_versions(spark, self.base_path) if upto is None or v < upto]
+        base = sinks.newest_version(spark, self.base_path, before=upto)
         parts = []
         after = -1
-        if versions:
-            after = versions[-1]
+        if base is not None:
+            after = base
             parts.append(spark.read.schema(stored).parquet(sinks.snapshot_path(self.base_path, after)))
         fs, path, _ = sinks._fs_and_path(spark, self.changes_path)
         if fs.exists(path):
@@ -119,13 +136,18 @@ class KeyedChangelog:
 
 
 class ReplacedTable:
-    """A table replaced whole after each batch; versions are the batch ids."""
+    """A table replaced whole after each batch; versions are the batch ids, and the last ``keep`` stay."""
 
-    def __init__(self, root: str, schema: T.StructType):
+    def __init__(self, root: str, schema: T.StructType, keep: int = 10):
         self.root = root.rstrip("/")
         self.schema = schema
+        self.keep = keep
+        self._versions = sinks.OwnFolders()
 
     def replace(self, rows: DataFrame, batch_id: int) -> None:
+        spark = rows.sparkSession
+        self._versions.add(spark, batch_id, sinks.snapshot_path(self.root, batch_id))
+        self._versions.remove_before(spark, batch_id - self.keep + 1)
         sinks.write_snapshot(rows.select(*[f.name for f in self.schema.fields]), self.root, batch_id)
 
     def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:

@@ -128,19 +128,39 @@ def _fs_and_path(spark: SparkSession, path: str):
     return fs, hpath, jvm
 
 
-def list_versions(spark: SparkSession, root: str) -> list[int]:
-    """Committed snapshot versions under ``root`` (folders ``v=<n>`` with a success marker)."""
+def newest_version(spark: SparkSession, root: str, before: int | None = None) -> int | None:
+    """The newest committed snapshot under ``root`` (folder ``v=<n>`` with a success marker), older than ``before`` if given.
+
+    Markers are looked up from the newest folder down, so usually only one is.
+    """
     fs, hroot, jvm = _fs_and_path(spark, root)
     if not fs.exists(hroot):
-        return []
-    versions = []
+        return None
+    found = {}
     for status in fs.listStatus(hroot):
         name = status.getPath().getName()
-        if name.startswith("v=") and name[2:].isdigit():
-            marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), SUCCESS_MARKER)
-            if fs.exists(marker):
-                versions.append(int(name[2:]))
-    return sorted(versions)
+        if name.startswith("v=") and name[2:].isdigit() and (before is None or int(name[2:]) < before):
+            found[int(name[2:])] = status.getPath()
+    committed = (v for v in sorted(found, reverse=True) if fs.exists(jvm.org.apache.hadoop.fs.Path(found[v], SUCCESS_MARKER)))
+    return next(committed, None)
+
+
+class OwnFolders:
+    """Folders that one writer made, by batch, so that it can remove its outdated ones and no others."""
+
+    def __init__(self):
+        self._paths: dict[int, str] = {}
+
+    def add(self, spark: SparkSession, batch_id: int, path: str) -> None:
+        """Note a folder that is about to be written. One that is there already isn't the writer's."""
+        fs, hpath, _ = _fs_and_path(spark, path)
+        if not fs.exists(hpath):
+            self._paths[batch_id] = path
+
+    def remove_before(self, spark: SparkSession, batch_id: int) -> None:
+        for old in [b for b in self._paths if b < batch_id]:
+            fs, hpath, _ = _fs_and_path(spark, self._paths.pop(old))
+            fs.delete(hpath, True)
 
 
 def snapshot_path(root: str, version: int) -> str:
@@ -165,12 +185,12 @@ def latest_snapshot(
     spark: SparkSession, root: str, schema: T.StructType, before: int | None = None, partition_by: tuple[str, ...] = ()
 ) -> DataFrame | None:
     """The newest committed snapshot (older than ``before`` if given), or None."""
-    versions = [v for v in list_versions(spark, root) if before is None or v < before]
-    if not versions:
+    version = newest_version(spark, root, before)
+    if version is None:
         return None
-    return from_folder_text(spark.read.schema(schema).parquet(snapshot_path(root, versions[-1])), partition_by)
+    return from_folder_text(spark.read.schema(schema).parquet(snapshot_path(root, version)), partition_by)
 
 
 def next_version(spark: SparkSession, root: str) -> int:
-    versions = list_versions(spark, root)
-    return versions[-1] + 1 if versions else 0
+    version = newest_version(spark, root)
+    return 0 if version is None else version + 1
