@@ -6,6 +6,7 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tutorlake.llm import bpe, exact_dedup, jaccard_join, line_dedup, mixing, pii, secret_scan, toxicity
@@ -76,6 +77,13 @@ def test_short_lines_repeat_but_blank_ones_stay(spark):
     assert got == {1: ("ok\n\n \nAll rights reserved.", 0), 2: ("\n \nmine", 2)}
 
 
+def test_short_lines_that_differ_in_case_are_copies(spark):
+    rows = ["Share it", "a line of more than nine bytes", "SHARE IT", "ok", "no", "OK", "Share me", "é", "É", "another longer line, unlike the first"]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string").coalesce(1)
+    got = {r.doc_id for r in line_dedup.remove_repeated_lines(docs).where("n_removed > 0").collect()}
+    assert got == {2, 5, 8}
+
+
 def _letters(draw: random.Random, n: int) -> str:
     return "".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=n))
 
@@ -157,6 +165,23 @@ def test_long_keys_count_beside_a_login(spark):
     assert [(s.start, s.end) for s in secret_scan.find_secrets(docs).first().spans] == [(0, 11), (12, 164)]
 
 
+def test_weak_parts_are_reported_whole_whatever_their_length(spark):
+    # Made-up credentials: a login of 90 characters, a key whose only digit comes late, and a long address.
+    login, key, address = "user:   " + "k" * 90, "abCdefGhij" * 9 + "7", "https://" + "db." * 100 + "example.com"
+    text = f"{login} {key} {address}"
+    docs = spark.createDataFrame([(1, text), (2, f"{login} {key[:-1]}")], "doc_id long, text string")
+    got = {r.doc_id: [text[s.start : s.end] for s in r.spans] for r in secret_scan.find_secrets(docs).collect()}
+    assert got == {1: [login, key, address], 2: []}
+
+
+def test_long_names_and_mailboxes_are_proposed_whole(spark):
+    # Made-up people.
+    mailbox, name = f"{'made.up.' * 9}name [at] {'example' * 8} [dot] museumofmodernart", f"Dr. A{'b' * 60} C{'d' * 45}"
+    text = spark.createDataFrame([(f"to {mailbox}, by {name}.",)], "text string")
+    found = text.select(*[F.regexp_extract("text", pii.LOOSE[k], 0).alias(k) for k in ("spelt_email", "name")]).first()
+    assert tuple(found) == (mailbox, name)
+
+
 def test_parts_meet_when_one_is_long(spark):
     # A made-up credential: its login ends 370 characters before its key.
     text = "x " * 195 + "user: " + "k" * 54 + " x" * 184 + "  " + "Zx9aB3dE5fG7hJ9kL1mN3pQ"

@@ -11,6 +11,7 @@ components, and only the first line of each component stays.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ from tutorlake.llm.tables import keep, read
 #: Characters of the runs that near copies share. One letter changed in a line of 29 still leaves 80 %.
 RUN = 3
 PERCENT = 80
-#: Bytes of the runs that signatures are made of; long ones keep unlike lines apart. Shorter lines only have exact copies.
+#: Bytes of the runs that signatures are made of; long ones keep unlike lines apart. Near copies of a shorter line have the same runs of three.
 WIDTH = 9
 #: An edit spoils more of a short line's signature, so its bands are of two values, and of three in others. Of pairs at
 #: the bound whose edits all lie apart, 98 % of short ones and 96 % of others share a band; nearly all closer ones do.
@@ -57,33 +58,41 @@ def _bands_of(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.stack(keys, axis=1)[has].ravel(), has.sum(axis=1) * BANDS
 
 
+def _runs(line: str) -> set[str]:
+    text = line.lower()
+    return {text[i : i + RUN] for i in range(len(text) - RUN + 1)} or {text}
+
+
 def _band_keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replaces the last column, the line, by the keys of its bands; of equal lines in a batch only one gets them."""
     for batch in batches:
         hashes = batch.column(batch.num_columns - 2).to_numpy()
         firsts = np.sort(np.unique(hashes, return_index=True)[1])
         counts, found, part, at, size = np.zeros(len(hashes), dtype=np.int32), [], [], [], 0
+        short: dict[int, int] = {}
         lines = batch.column(batch.num_columns - 1).take(pa.array(firsts)).to_pylist()
         for i, line in zip([*firsts.tolist(), None], [*lines, None], strict=True):
             if line is not None and len(raw := line.encode("utf-8", "replace").lower()) >= WIDTH:
                 part.append(raw)
                 at.append(i)
                 size += len(raw)
+            elif line is not None:
+                short[i] = crc32("\n".join(sorted(_runs(line))).encode("utf-8", "replace"))
             if part and (size >= _BATCH_BYTES or line is None):
                 keys, counts[at] = _bands_of(part)
                 found.append(keys)
                 part, at, size = [], [], 0
-        offsets = np.concatenate(([0], np.cumsum(counts))).astype(np.int32)
         keys = np.concatenate(found) if found else np.empty(0, dtype=np.int32)
+        if short:
+            # A short line has one key, which goes before those of the next longer line.
+            places = np.concatenate(([0], np.cumsum(counts)))[list(short)]
+            keys = np.insert(keys, places, np.array(list(short.values()), dtype=np.uint32).view(np.int32))
+            counts[list(short)] = 1
+        offsets = np.concatenate(([0], np.cumsum(counts))).astype(np.int32)
         bands = pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys))
         yield pa.RecordBatch.from_arrays([*batch.columns[:-1], bands], [*batch.schema.names[:-1], "bands"])
 
 
-def _runs(line: str) -> set[str]:
-    text = line.lower()
-    return {text[i : i + RUN] for i in range(len(text) - RUN + 1)}
-
-
 def _similar(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs of hashes with their lines; returns whether they are near copies."""
     for batch in batches:

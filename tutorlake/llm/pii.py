@@ -27,10 +27,10 @@ STRICT = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 LOOSE = {
-    "spelt_email": r"(?<![\w.+-])[A-Za-z0-9._+-]{2,40}+ ?[(\[]at[)\]] ?[A-Za-z0-9-]{2,40}+(?: ?[(\[]dot[)\]] ?|\.)[A-Za-z]{2,10}+",
+    "spelt_email": r"(?<![\w.+-])[A-Za-z0-9._+-]{2,}+ ?[(\[]at[)\]] ?[A-Za-z0-9-]{2,}+(?: ?[(\[]dot[)\]] ?|\.)[A-Za-z]{2,}+",
     "local_phone": r"(?<![0-9+(.)-])(?:\+?1[ .-])?\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9-])",
     "national_id": r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
-    "name": r"\b(?:Mr|Mrs|Ms|Dr|Prof)\. \p{Lu}\p{L}{1,30}+(?: \p{Lu}\p{L}{1,30}+)?",
+    "name": r"\b(?:Mr|Mrs|Ms|Dr|Prof)\. \p{Lu}\p{L}++(?: \p{Lu}\p{L}++)?",
 }
 PATTERNS = STRICT | LOOSE
 KINDS = tuple(PATTERNS)

@@ -22,9 +22,9 @@ STRICT = {
     "hex": r"(?<![0-9a-f])[0-9a-f]{32,}+",
 }
 WEAK = {
-    "login": r"""\b(?i:user(?:name|_id)?|login|client_id|account)["']?\x20{0,3}[:=]\x20{0,3}["']?[A-Za-z0-9._@-]{3,64}+""",
-    "random": r"(?<![A-Za-z0-9+/=_-])(?=[A-Za-z0-9+/_-]{0,60}[0-9])(?=[A-Za-z0-9+/_-]{0,60}[A-Z])[A-Za-z0-9+/_-]{20,}+={0,2}(?![A-Za-z0-9+/=_-])",
-    "endpoint": r"\b(?:https?|jdbc:[a-z]{2,12}|postgres(?:ql)?|mysql|mongodb|redis|amqp|s3)://[A-Za-z0-9._:@-]{3,200}+",
+    "login": r"""\b(?i:user(?:name|_id)?|login|client_id|account)["']?\x20*+[:=]\x20*+["']?[A-Za-z0-9._@-]{3,}+""",
+    "random": r"(?<![A-Za-z0-9+/=_-])(?=[A-Za-z+/_-]*+[0-9])(?=[a-z0-9+/_-]*+[A-Z])[A-Za-z0-9+/_-]{20,}+={0,2}(?![A-Za-z0-9+/=_-])",
+    "endpoint": r"\b(?:https?|jdbc:[a-z]{2,}+|postgres(?:ql)?|mysql|mongodb|redis|amqp|s3)://[A-Za-z0-9._:@-]{3,}+",
 }
 PATTERNS = STRICT | WEAK
 KINDS = tuple(PATTERNS)
