@@ -299,9 +299,11 @@ def conversion_rates(spark: SparkSession, totals: DataFrame, steps=FUNNEL_STEPS)
 
     The first step is 100.00; a step after an empty step has a null rate.
     """
-    step_rows = spark.createDataFrame([(p, i) for i, p in enumerate(steps)], "page_id int, _step int")
-    joined = step_rows.join(totals, "page_id", "left").select(
-        "page_id", "_step", F.coalesce(F.col("num"), F.lit(0)).cast("long").alias("num"))
+    # Summed, not joined: a join may skip partitions of ``totals`` that hold no step, and a streaming batch
+    # fails unless all its partitions are read.
+    none = spark.createDataFrame([(p, i, 0) for i, p in enumerate(steps)], "page_id int, _step int, num long")
+    joined = none.unionByName(totals.select("page_id", "num"), allowMissingColumns=True).groupBy("page_id").agg(
+        F.max("_step").alias("_step"), F.sum("num").alias("num")).where(F.col("_step").isNotNull())
     previous = F.lag("num").over(Window.orderBy("_step"))
     rate = F.when(F.col("_step") == 0, F.lit(100).cast("decimal(10,2)")).otherwise(
         ratio_half_up(F.col("num") * F.lit(100), previous, 2, 10))
