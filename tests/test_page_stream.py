@@ -30,3 +30,7 @@ def _rows(df):
 
 def test_funnel(spark, page_tables):
     assert _rows(Q.page_conversion_rate(spark, page_tables)) == [("1", "3", "100.00"), ("2", "2", "66.67"), ("3", "0", "0.00")]
+
+
+def test_whole_job(spark, page_tables):
+    assert _rows(Q.page_stream(spark, page_tables)) == [("0", "1", "2", "3"), ("1", "2", "3", "2"), ("6", "7", "8", "1")]
