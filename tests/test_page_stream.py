@@ -34,3 +34,9 @@ def test_funnel(spark, page_tables):
 
 def test_whole_job(spark, page_tables):
     assert _rows(Q.page_stream(spark, page_tables)) == [("0", "1", "2", "3"), ("1", "2", "3", "2"), ("6", "7", "8", "1")]
+
+
+def test_jumps(spark, page_tables):
+    jumps = Q.page_jump_counts(spark, page_tables)
+    assert jumps.columns == ["last_page_id", "page_id", "next_page_id", "num"]
+    assert _rows(jumps) == [("0", "1", "2", "3"), ("1", "2", "3", "2"), ("6", "7", "8", "1")]
