@@ -40,3 +40,7 @@ def test_jumps(spark, page_tables):
     jumps = Q.page_jump_counts(spark, page_tables)
     assert jumps.columns == ["last_page_id", "page_id", "next_page_id", "num"]
     assert _rows(jumps) == [("0", "1", "2", "3"), ("1", "2", "3", "2"), ("6", "7", "8", "1")]
+
+
+def test_top_provinces(spark, page_tables):
+    assert _rows(Q.province_top3(spark, page_tables)) == [("Eastmere", "1"), ("Millbrook", "4"), ("unknown", "1")]
