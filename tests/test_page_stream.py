@@ -44,3 +44,7 @@ def test_jumps(spark, page_tables):
 
 def test_top_provinces(spark, page_tables):
     assert _rows(Q.province_top3(spark, page_tables)) == [("Eastmere", "1"), ("Millbrook", "4"), ("unknown", "1")]
+
+
+def test_province_totals(spark, page_tables):
+    assert _rows(Q.province_visit_totals(spark, page_tables)) == [("Eastmere", "1"), ("Millbrook", "4"), ("unknown", "1")]
