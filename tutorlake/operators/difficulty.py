@@ -9,6 +9,9 @@ Answers are first counted per learner and item. Then abilities and difficulties
 each value makes one Newton step from sums over its own counts, which are partly summed where
 the rows are read. Moving all values of a group by the same amount changes no probability, so
 the best such move, which single steps find only slowly, follows from two sums.
+
+The counts lie together by learner, and a pass over them moves only the learners' values to where their
+counts are. Difficulties are stored before each use, so that the planner knows when they are few enough to send whole.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tutorlake.operators.sinks import store
+from tutorlake.operators.sinks import store, store_clustered
 
 #: Largest distance of all values from the optimum at which the fit ends. The prior makes it at most the gradient's length.
 DISTANCE = 0.005
@@ -39,7 +42,7 @@ def _stepped(counts: DataFrame, own: DataFrame, other: DataFrame, group: str, si
 
 def _centred(abilities: DataFrame, difficulties: DataFrame, group: str) -> tuple[DataFrame, DataFrame]:
     """Both tables with each group moved so that all its values add up to 0."""
-    mean = abilities.select(group, "value").unionByName(difficulties.select(group, "value")).groupBy(group).agg(F.avg("value").alias("_mean"))
+    mean = store(abilities.select(group, "value").unionByName(difficulties.select(group, "value")).groupBy(group).agg(F.avg("value").alias("_mean")), "means")
     return tuple(t.join(mean, group).select(group, t.columns[1], (F.col("value") - F.col("_mean")).alias("value"))
                  for t in (abilities, difficulties))
 
@@ -55,10 +58,11 @@ def item_difficulties(answers: DataFrame, learner: str, item: str, group: str, r
     count again; rows with a null learner, item or group don't count.
     """
     known = answers.dropna(subset=[learner, item, group])
-    counts = store(known.groupBy(group, learner, item).agg(
-        F.count(F.lit(1)).alias("answers"), F.count_if(right).alias("right")), "answer-counts")
+    counts = store_clustered(known.groupBy(group, learner, item).agg(
+        F.count(F.lit(1)).alias("answers"), F.count_if(right).alias("right")), "answer-counts", group, learner)
     start = F.lit(0.0).alias("value")
     abilities, difficulties = (counts.select(group, key).distinct().select(group, key, start) for key in (learner, item))
+    difficulties = store(difficulties, "difficulties")
     while True:
         stepped = store(_stepped(counts, abilities, difficulties, group, 1), "abilities")
         left = _squares(stepped)
@@ -67,5 +71,6 @@ def item_difficulties(answers: DataFrame, learner: str, item: str, group: str, r
         abilities = stepped.drop("gradient")
         difficulties = store(_stepped(counts, difficulties, abilities, group, -1), "difficulties").drop("gradient")
         abilities, difficulties = _centred(abilities, difficulties, group)
+        difficulties = store(difficulties, "difficulties")
     totals = counts.groupBy(group, item).agg(F.sum("answers").alias("answers"))
     return totals.join(difficulties, [group, item]).select(item, group, "answers", F.col("value").alias("difficulty"))

@@ -50,6 +50,18 @@ def store(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def store_clustered(df: DataFrame, name: str, *keys: str) -> DataFrame:
+    """``store`` for a table that is often joined or summed on ``keys``: its rows lie together by key, so no such step moves them again."""
+    spark = df.sparkSession
+    path = work_location(spark, name)
+    table = path.rsplit("/", 1)[-1].replace("-", "_")
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.repartition(buckets, *keys).write.option("path", path).bucketBy(buckets, *keys).saveAsTable(table)
+    stored = spark.table(table)
+    spark.sql(f"DROP TABLE {table}")  # only its name: the files stay
+    return stored
+
+
 def write_partitions(
     df: DataFrame,
     path: str,
