@@ -5,6 +5,8 @@ import os
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -99,6 +101,35 @@ def test_lines_with_one_letter_changed_are_near_copies(spark):
     assert len(removed) == 8 and min(removed.values()) >= 23 and max(removed.values()) == 25
 
 
+def test_band_keys_are_shuffled_packed():
+    draw = random.Random(8)
+    lines = [_letters(draw, draw.choice([4, 30, 70, 200])) for _ in range(400)]  # made-up lines, each with a longer copy
+    lines += [f"{line}." for line in lines]
+    batch = pa.record_batch({"hash": pa.array(range(len(lines))), "line": lines})
+    (dealt,) = line_dedup._dealt_bands([batch], 5)
+    keys = [pair for found in line_dedup._band_keys(np.arange(len(lines)), batch["line"])
+            for pair in zip(*(x.tolist() for x in found), strict=True)]
+    assert dealt["slice"].to_pylist() == [0, 1, 2, 3, 4]
+    assert sum(len(x) for name in ("keys", "hashes") for x in dealt[name].to_pylist()) == 12 * len(keys)
+    buckets = {}
+    for key, line in keys:
+        buckets.setdefault(key, set()).add(line)
+    found = {(r["hash"], r["first"]) for i in range(5) for r in line_dedup._shared_buckets(pa.table(dealt.slice(i, 1))).to_pylist()}
+    assert found == {(line, min(b)) for b in buckets.values() for line in b if line != min(b)}
+    assert len(found) >= 300
+
+
+def test_lines_are_compared_by_their_runs():
+    lines = ["a", "A", "ab", "abc", "ABCD", "abcde", "the same words in a row", "The same words in a row!", "other words", "É à la", "é À LA"]
+    pairs = [(a, b) for a in lines for b in lines]
+    sets = {x: line_dedup._runs(x) for x in lines}
+    near = [100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]) for a, b in pairs]
+    assert line_dedup._are_similar(*map(list, zip(*pairs, strict=True))).tolist() == near
+    a, b = line_dedup._compare(lines, np.arange(len(lines)))
+    assert {(lines[i], lines[j]) for i, j in zip(a, b, strict=True)} == {
+        (x, y) for (x, y), same in zip(pairs, near, strict=True) if same and lines.index(x) < lines.index(y)}
+
+
 def test_near_copies_are_found_among_many_lines_of_one_template(spark):
     draw, start = random.Random(6), _letters(random.Random(7), 100)
     tails = [_letters(draw, 25) for _ in range(1500)]  # made-up lines, about 65 % alike

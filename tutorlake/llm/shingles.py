@@ -139,14 +139,14 @@ def min_hashes(lines: Sequence[bytes], width: int, count: int) -> np.ndarray:
     starts = np.concatenate(([0], ends[:-1]))
     sums = _prefix_sums(data)
     runs = (mix((sums[width:] - sums[:-width]) * _table(len(data)).down[: len(sums) - width]) >> np.uint64(32)).astype(np.uint32)
-    # Runs that cross from one line to the next fall between the pairs of bounds.
-    runs = np.append(runs, np.uint32(0xFFFFFFFF))
-    bounds = np.stack([starts, ends - width + 1], axis=1).ravel()
-    draw = np.random.default_rng(21)
-    factors, masks = draw.integers(1, 1 << 32, (2, count), dtype=np.uint32)
-    found, hashed = np.empty((len(lines), count), dtype=np.uint32), np.empty_like(runs)
-    for i, (factor, mask) in enumerate(zip(factors, masks, strict=True)):
-        np.bitwise_xor(runs, mask, out=hashed)
-        np.multiply(hashed, factor | np.uint32(1), out=hashed)
-        found[:, i] = np.minimum.reduceat(hashed, bounds)[::2]
-    return found
+    # Runs that cross from one line to the next are left out.
+    inside = np.ones(len(runs), dtype=bool)
+    for i in range(1, width):
+        inside[ends[:-1] - i] = False
+    runs, starts = runs[inside], starts - np.arange(len(lines)) * (width - 1)
+    factors = np.random.default_rng(21).integers(1, 1 << 32, count, dtype=np.uint32) | np.uint32(1)
+    found, hashed = np.empty((count, len(lines)), dtype=np.uint32), np.empty_like(runs)
+    for factor, least in zip(factors, found, strict=True):
+        np.multiply(runs, factor, out=hashed)
+        np.minimum.reduceat(hashed, starts, out=least)
+    return found.T
