@@ -119,6 +119,21 @@ def test_band_keys_are_shuffled_packed():
     assert len(found) >= 300
 
 
+@pytest.mark.parametrize("most", [0, line_dedup.SENT_WHOLE])
+def test_texts_stay_in_place_while_few_lines_are_removed(spark, monkeypatch, most):
+    monkeypatch.setattr(line_dedup, "SENT_WHOLE", most)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        docs = spark.createDataFrame([(i, f"the same line\nline number {i * 7919}") for i in range(9)], "doc_id long, text string")
+        result = line_dedup.remove_repeated_lines(docs)
+        joined = "SortMergeJoin" in result._jdf.queryExecution().sparkPlan().toString()
+        assert joined == (most == 0)
+        assert {r.doc_id for r in result.where("text not like 'the same line%'").collect()} == set(range(1, 9))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_lines_are_compared_by_their_runs():
     lines = ["a", "A", "ab", "abc", "ABCD", "abcde", "the same words in a row", "The same words in a row!", "other words", "É à la", "é À LA"]
     pairs = [(a, b) for a in lines for b in lines]

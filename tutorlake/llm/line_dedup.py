@@ -35,6 +35,8 @@ BANDS = 24
 SHORT = (64, 84)
 #: Lines that a task compares with as many others at once.
 BLOCK = 400
+#: The most removed lines, with their documents, that are broadcast: about 50 MB.
+SENT_WHOLE = 1 << 20
 _BATCH_BYTES = 1 << 16
 #: Band keys that a task packs at once, and those of a slice, which one task looks through.
 _DEALT_KEYS = 1 << 20
@@ -264,12 +266,15 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     removed = keep(bitfilter.likely_in(lines.select("doc_id", "nth", "hash"), "hash", repeated).join(repeated, "hash").where(place != F.col("stays"))
                    .groupBy("doc_id").agg(F.collect_set("nth").alias("removed")), "removed-lines")
     # Only documents that lose a line are joined; the others pass straight through.
-    bits = bitfilter.bits_for(removed.count())
+    n_docs, n_removed = removed.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.size("removed")), F.lit(0))).first()
+    bits = bitfilter.bits_for(n_docs)
     words = bitfilter.build(removed.select(bitfilter.position(F.col("doc_id"), bits).alias("position")).distinct())
     marked = bitfilter.add_membership(docs, F.col("doc_id"), bits, words, "loses_lines")
     n_lines = F.coalesce(F.size(F.split("text", "\n", -1)), F.lit(0))
     same = marked.where("not loses_lines").drop("loses_lines").withColumns(
         {"n_lines": F.when(F.col("text").isNull(), 0).otherwise(n_lines), "n_removed": F.lit(0)})
+    # A short list of removed lines is sent whole, so that no text is shuffled.
+    removed = F.broadcast(removed) if n_docs + n_removed <= SENT_WHOLE else removed
     changed = marked.where("loses_lines").drop("loses_lines").join(removed, "doc_id", "left").withColumn("parts", F.split("text", "\n", -1))
     stay = F.array_except(F.sequence(F.lit(0), F.size("parts") - 1), F.coalesce("removed", F.expr("cast(array() as array<int>)")))
     changed = changed.withColumns({
