@@ -13,13 +13,13 @@ from tutorlake.llm.bpe import encode_documents, vocabulary_path
 from tutorlake.llm.jaccard_join import similar_documents
 from tutorlake.llm.line_dedup import remove_repeated_lines
 from tutorlake.llm.mixing import WORD, mix_sources
-from tutorlake.llm.tables import keep, read
+from tutorlake.llm.tables import SMALL_BATCHES, keep, read
 from tutorlake.llm.toxicity import score_toxicity
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leaves out documents scored as toxic."""
-    scores = keep(score_toxicity(docs.select("doc_id", "text"), read(spark, folder, "labels")), "toxicity-scores")
+    scores = keep(score_toxicity(docs.select("doc_id", "text"), read(spark, folder, "labels")), "toxicity-scores", SMALL_BATCHES)
     toxic = scores.where("predicted = 1").select("doc_id")
     return docs.join(toxic.distinct(), "doc_id", "left_anti").select(docs.columns)
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tutorlake.llm import bpe, exact_dedup, jaccard_join, line_dedup, mixing, pii, secret_scan, toxicity
+from tutorlake.llm.tables import SMALL_BATCHES, keep
 
 WORDS = "one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen".split()
 LONG = " ".join(f"{a}{b}" for a in WORDS for b in WORDS)
@@ -244,3 +245,24 @@ def test_toxicity_on_held_out_rows(spark, none):
     assert held and all(r.predicted == int(r.doc_id % 3 == 0) and 0 <= r.score <= 1 for r in held)
     unlabelled = toxicity.score_toxicity(none.select("doc_id", "text"), labelled.select("doc_id", "toxic").limit(0))
     assert unlabelled.count() == 0
+
+
+def test_a_kept_table_can_hand_rows_to_python_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([len(batch)])], ["n"])
+
+    before = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    texts = spark.range(0, 2000, 1, 1).select(F.repeat(F.lit("x"), F.lit(10_000)).alias("text"))
+    rows = [r.n for r in keep(texts.mapInArrow(sizes, "n long"), "batch-sizes", 1 << 20).collect()]
+    assert sum(rows) == 2000 and max(rows) <= 200
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == before
+
+
+def test_toxic_documents_are_scored_in_small_batches(spark, monkeypatch):
+    asked = []
+    monkeypatch.setattr(corpus_pipeline, "keep", lambda df, name, batch_bytes=None: asked.append(batch_bytes) or df)
+    monkeypatch.setattr(corpus_pipeline, "read", lambda *_: spark.createDataFrame([], "doc_id long, toxic int"))
+    docs = spark.createDataFrame([(1, "a plain text")], "doc_id long, text string")
+    assert corpus_pipeline.drop_toxic(spark, docs, "").count() == 1
+    assert asked == [SMALL_BATCHES]

@@ -28,7 +28,7 @@ from tutorlake.llm.tables import read
 
 VOCABULARY = "word_bpe_49k.json"
 #: Words that a task remembers; beyond it the table starts anew.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 200_000
 
 
 @lru_cache(maxsize=1)
@@ -140,17 +140,20 @@ def _encoded(docs: DataFrame, vocabulary: str, schema: str, outputs) -> DataFram
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizer(definition.value)
-        for batch in batches:
-            for start in range(0, len(batch), 500):  # ids and decoded texts are larger than the texts
-                part = batch.slice(start, 500)
-                sizes, first, second = [], [], []
-                for text in part.column(1).to_pylist():
-                    ids, decoded = tokenizer.encode(text or "")
-                    a, b = outputs(ids, decoded)
-                    sizes.append(len(ids) // 4)
-                    first.append(a)
-                    second.append(b)
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sizes, pa.int64()), pa.array(first), pa.array(second)], names)
+        try:
+            for batch in batches:
+                for start in range(0, len(batch), 500):  # ids and decoded texts are larger than the texts
+                    part = batch.slice(start, 500)
+                    sizes, first, second = [], [], []
+                    for text in part.column(1).to_pylist():
+                        ids, decoded = tokenizer.encode(text or "")
+                        a, b = outputs(ids, decoded)
+                        sizes.append(len(ids) // 4)
+                        first.append(a)
+                        second.append(b)
+                    yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sizes, pa.int64()), pa.array(first), pa.array(second)], names)
+        finally:
+            tokenizer.remembered.clear()  # the process lives on and works on other jobs
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInArrow(run, schema)
 

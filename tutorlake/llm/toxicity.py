@@ -28,6 +28,8 @@ TRAINING_ROWS = 20_000
 #: At most so many learnt word beginnings.
 LEXICON_SIZE = 1000
 REMEMBERED_WORDS = 300_000
+#: Texts that a task holds as Python strings at once.
+_TEXTS = 500
 
 INSULTS = ("asshole", "bastard", "bitch", "cretin", "dumbass", "fuck", "idiot", "imbecile", "moron", "retard",
            "scum", "shithead", "slut", "stupid", "trash", "whore", "worthless")
@@ -102,7 +104,8 @@ def _with_features(lexicon: frozenset[str]) -> Callable[[Iterable[pa.RecordBatch
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = _Words(lexicon)
         for batch in batches:
-            found = [_features(x or "", words) for x in batch.column(1).to_pylist()]
+            found = [_features(x or "", words) for start in range(0, len(batch), _TEXTS)
+                     for x in batch.column(1).slice(start, _TEXTS).to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), *batch.columns[2:], pa.array(found, pa.list_(pa.float64()))],
                 [batch.schema.names[0], *batch.schema.names[2:], "values"])
