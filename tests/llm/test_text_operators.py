@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tutorlake.llm import bpe, exact_dedup, jaccard_join, line_dedup, mixing, pii, secret_scan, toxicity
+from tutorlake.llm.spans import find_spans
 from tutorlake.llm.tables import SMALL_BATCHES, keep
 
 WORDS = "one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen".split()
@@ -196,6 +197,24 @@ def test_personal_data_offsets(spark, none):
     assert pii.find_personal_data(none).count() == 0
 
 
+def test_personal_data_at_the_edges_of_words_and_numbers(spark):
+    # Made-up people, addresses and numbers.
+    texts = ["ann(at]made.up.com", "x ann [at) made(dot)com", "ann at made.com", "123-45-6789", "0123-45-6789 1-123-45-6789", "(212) 555-0199",
+             "+1 212.555.0199 1-212-555-0199", "-212-555-0199 .212 555 0199", "Mr. Pym xMr. Pym _Dr. Pym éProf. Pym", "91.2.3.4 x1.2.3.4", "", None]
+    docs = spark.createDataFrame([(1, text) for text in texts] + [(None, "Dr. Who")], "doc_id long, text string")
+    found = find_spans(docs, pii.PATTERNS, "edges", pii.NEEDED).where("size(found) > 0").select(F.explode("found").alias("m"))
+    got = {(pii.KINDS[r.m.kind], r.m.match) for r in found.collect() if pii.KINDS[r.m.kind] not in ("card", "phone")}
+    assert got == {("spelt_email", "ann(at]made.up"), ("spelt_email", "ann [at) made(dot)com"), ("national_id", "123-45-6789"),
+                   ("local_phone", "(212) 555-0199"), ("local_phone", "+1 212.555.0199"), ("local_phone", "1-212-555-0199"),
+                   ("name", "Mr. Pym"), ("name", "Dr. Who"), ("ip", "91.2.3.4"), ("ip", "1.2.3.4")}
+
+
+def test_texts_without_a_needed_piece_are_not_searched(spark):
+    docs = spark.createDataFrame([(1, "ab"), (2, "ab@"), (3, "ab+"), (4, None), (5, "@")], "doc_id long, text string")
+    found = find_spans(docs, {"a": "a", "b": "b"}, "needed", {"a": ("@", "+")})
+    assert {r.doc_id: [m.match for m in r.found] for r in found.collect()} == {1: ["b"], 2: ["a", "b"], 3: ["a", "b"], 4: [], 5: []}
+
+
 def test_weak_credential_parts_need_each_other(spark, none):
     # Made-up credentials.
     alone, login, key = "see https://db.example.com:5432 now", "user: alice", "Zx9aB3dE5fG7hJ9kL1mN3pQ"

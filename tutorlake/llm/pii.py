op1_personal_data: search fewer texts and places for personal data

Symptom: finding personal data took 602 JVM CPU seconds per GB of documents, nearly all in the stage that runs the eight patterns.
Evidence: over 51,282 documents that stage took 58 CPU seconds. Timed one by one, the e-mail, spelt-out e-mail and local phone patterns took the longest: they look behind almost every character, also in texts that have no "@" or digit.
Fix: texts without a piece that every match holds ("@", "+", "at)" or "at]") are not searched for that pattern, and the patterns that look behind check the first character before that. The matches stay the same.
Effect: at 0.6 GB of input CPU 487 -> 229 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 34 -> 12 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 3382 -> 1387 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 6.16 -> 6.16 GB, longest task 81 -> 31 s, peak JVM execution memory of a task 38 -> 38 MB; with hot keys, at 0.6 GB of input CPU 298 -> 230 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 20 -> 11 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -19,21 +19,24 @@ from pyspark.sql import functions as F
 from tutorlake.llm.spans import digest_spans, find_spans, placed
 from tutorlake.llm.tables import keep, read
 
-#: Possessive repeats keep the search linear and off the stack for long runs.
+#: Possessive repeats keep the search linear and off the stack for long runs. Where a pattern looks behind,
+#: its possible first characters are checked before that, as most places in a text fail there.
 STRICT = {
     "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
-    "ip": r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
+    "ip": r"(?=[0-9])(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 LOOSE = {
     "spelt_email": r"(?<![\w.+-])[A-Za-z0-9._+-]{2,}+ ?[(\[]at[)\]] ?[A-Za-z0-9-]{2,}+(?: ?[(\[]dot[)\]] ?|\.)[A-Za-z]{2,}+",
-    "local_phone": r"(?<![0-9+(.)-])(?:\+?1[ .-])?\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9-])",
-    "national_id": r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
-    "name": r"\b(?:Mr|Mrs|Ms|Dr|Prof)\. \p{Lu}\p{L}++(?: \p{Lu}\p{L}++)?",
+    "local_phone": r"(?=[0-9+(])(?<![0-9+(.)-])(?:\+?1[ .-])?\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9-])",
+    "national_id": r"(?=[0-9])(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
+    "name": r"(?=[MDP])\b(?:Mr|Mrs|Ms|Dr|Prof)\. \p{Lu}\p{L}++(?: \p{Lu}\p{L}++)?",
 }
 PATTERNS = STRICT | LOOSE
 KINDS = tuple(PATTERNS)
+#: Every match of these patterns holds one of the pieces, so other texts needn't be searched for them.
+NEEDED = {"email": ("@",), "phone": ("+",), "spelt_email": ("at)", "at]")}
 
 _DOMAIN_ENDINGS = ("com", "org", "net", "edu", "gov", "io", "de", "fr", "es", "uk", "it", "eu", "info")
 _GIVEN_NAMES = ("anna", "carlos", "david", "emma", "hans", "james", "john", "jose", "julia", "laura", "maria", "marie",
@@ -137,7 +140,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     count code points and the end is exclusive. `strict` spans passed the check of
     their form. A null or empty text has none; other columns are ignored.
     """
-    found = find_spans(docs, PATTERNS, "personal-data")
+    found = find_spans(docs, PATTERNS, "personal-data", NEEDED)
     strict = F.lit(False)
     for kind in STRICT:
         strict = F.when(_is(kind), _valid(kind)).otherwise(strict)

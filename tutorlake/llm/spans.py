@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,16 +21,23 @@ def _gaps(pattern: str) -> Column:
         F.length(gap).alias("length"), F.right(gap, F.lit(CONTEXT)).alias("before"), F.left(gap, F.lit(CONTEXT)).alias("after")))
 
 
-def find_spans(docs: DataFrame, patterns: Mapping[str, str], name: str) -> DataFrame:
+def _matches(pattern: str, needed: Sequence[str]) -> Column:
+    """All matches in a text; null, without a search, where it holds none of the `needed` pieces."""
+    matches = F.regexp_extract_all("text", F.lit(pattern), F.lit(0))
+    return F.when(reduce(or_, [F.col("text").contains(piece) for piece in needed]), matches) if needed else matches
+
+
+def find_spans(docs: DataFrame, patterns: Mapping[str, str], name: str, needed: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
     """One row per row of `docs` (doc_id, text): row, doc_id, and `found`, the matches of each pattern.
 
-    Matches are leftmost and don't overlap within a pattern. A null text counts as
-    empty. The table is written to shared storage, so that `row` tells rows apart
-    for good, also where doc_id repeats or is null.
+    Matches are leftmost and don't overlap within a pattern. `needed` lists, for some patterns,
+    pieces of text of which every match holds at least one. A null text counts as empty. The
+    table is written to shared storage, so that `row` tells rows apart for good, also where
+    doc_id repeats or is null.
     """
     found = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    found = found.withColumns({f"matches_{number}": F.regexp_extract_all("text", F.lit(pattern), F.lit(0))
-                               for number, pattern in enumerate(patterns.values())})
+    found = found.withColumns({f"matches_{number}": _matches(pattern, (needed or {}).get(kind, ()))
+                               for number, (kind, pattern) in enumerate(patterns.items())})
     parts = []
     for number, pattern in enumerate(patterns.values()):
         matches, gaps = F.col(f"matches_{number}"), _gaps(pattern)
