@@ -1,6 +1,10 @@
 """Embedding groups and url verdicts on small rows made up for the tests."""
 
 import math
+from collections import Counter
+
+import numpy as np
+import pyarrow as pa
 
 from tutorlake.llm import embedding_dedup, url_filter
 from tutorlake.llm.components import connected_components
@@ -23,6 +27,22 @@ def test_similar_vectors_match_all_pairs(spark):
     assert embedding_dedup.similar_vectors(df.limit(0)).count() == 0
 
 
+def test_vectors_without_id_and_repeated_ids(spark):
+    rows = [(None, [1.0, 0.0]), (None, [1.0, 0.0]), (7, [2.0, 0.0]), (7, [2.0, 0.0]), (5, [1.0, 0.01]), (9, [0.0, 1.0]), (8, None)]
+    got = embedding_dedup.similar_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert Counter(map(tuple, got)) == Counter([(None, 0, None, True)] * 2 + [(7, 2, 5, False)] * 2 + [(5, 2, 5, True)] + [(9, 0, 9, True), (8, 0, 8, True)])
+
+
+def test_buckets_that_are_compared_in_one_call_stay_apart():
+    units, buckets = [np.array([1.0, 0.0]).tobytes()] * 6, [[1, 10], [2, 20], [1, 10], [3, 20], [4, 10], [2, 30]]
+    group = pa.table({"table": [1] * 6, "low": [0] * 6, "high": [0] * 6, "block": [0] * 6, "vec_id": range(6), "copies": [1, 1, 1, 1, 5, 1],
+                      "bucket": [b for _, b in buckets],
+                      "unit": units, "buckets": buckets})
+    got = embedding_dedup._compare(0.95)(group).to_pylist()
+    # Vectors 0 and 2 met in the first table already; 5 is alone in its bucket.
+    assert sorted((r["vec_id"], r["links"], r["other"]) for r in got) == [(0, 5, 0), (1, 1, 1), (2, 5, 0), (3, 1, 1), (4, 2, 0)]
+
+
 def test_rules_and_reputation(spark):
     pages = [(1, "https://A.example.org/es/1?x#y"), (2, "http://example.org/en/12"), (3, "x://b.com/fr/"), (4, "x://notexample.org/es/"),
              (5, "x://org"), (6, None), (7, "no address"), *((10 + i, f"x://bad.net/{i}") for i in range(60)), *((100 + i, f"x://good.net/{i}") for i in range(60))]

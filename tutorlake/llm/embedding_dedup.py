op10_embedding_dedup: compare the vectors of many small buckets per call

Symptom: grouping 51,282 vectors took 4216 Python and 954 JVM CPU seconds per GB, nearly all in the stage that compares vectors of one bucket; its tasks took 88 s.
Evidence: the vectors fall into 112,596 buckets, half of them with 3 vectors or fewer. Each was a Python call of its own, with its own Arrow table and a list built per vector, so most of the time went into the calls and not into comparing.
Fix: small buckets are dealt into groups of about 500 vectors, and one call compares each bucket of its group by itself. A bucket of several blocks keeps its own calls, so no call holds more vectors than a pair of blocks can. Vectors of different length now never share a call, so for an id that has vectors of different lengths the result no longer depends on the order of rows.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 394 -> 211 s, shuffle 0.90 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 16 -> 4 s, peak JVM execution memory of a task 153 -> 153 MB; at 6 GB of input CPU 2533 -> 841 s, shuffle 15.42 -> 15.51 GB, spill 0.00 -> 0.00 GB, read 2.02 -> 2.02 GB, longest task 52 -> 50 s, peak JVM execution memory of a task 237 -> 237 MB; with hot keys, at 0.6 GB of input CPU 296 -> 234 s, shuffle 0.83 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 12 -> 5 s, peak JVM execution memory of a task 153 -> 153 MB.

@@ -26,6 +26,8 @@ RECALL = 0.99
 BUCKET = 32
 #: Vectors of one bucket that a task compares with as many others at once.
 BLOCK = 1500
+#: Vectors to expect in a group of small buckets, which a task compares in one call. Most buckets hold a handful.
+GROUP = 500
 SEED = 11
 
 
@@ -79,32 +81,35 @@ def _hasher(hashes: int, tables: int) -> Callable[[Iterable[pa.RecordBatch]], It
 
 def _compare(cosine: float) -> Callable[[pa.Table], pa.Table]:
     def run(group: pa.Table) -> pa.Table:
-        """Links within one block of a bucket, or between two of its blocks."""
+        """Links within each bucket of a group, or between two blocks of one bucket. All its vectors are equally long."""
         table, low, high = (group.column(c)[0].as_py() for c in ("table", "low", "high"))
-        ids, copies = (group.column(c).to_numpy() for c in ("vec_id", "copies"))
-        block = group.column("block").to_numpy()
-        buckets = np.array(group.column("buckets").to_pylist(), dtype=np.int64)
-        units = [np.frombuffer(x) for x in group.column("unit").to_pylist()]
-        usual = len(units[0])
-        if any(len(x) != usual for x in units):  # a rare hash collision between lengths: nothing to compare
-            longest = max(map(len, units))
-            units = [np.append(x, np.zeros(longest - len(x))) if len(x) == usual else np.zeros(longest) for x in units]
-        units = np.stack(units)
-        linked = units @ units.T >= cosine
-        np.fill_diagonal(linked, False)
-        if low != high:
-            linked &= block[:, None] != block[None, :]
-        for earlier in range(table):  # a pair counts in the first table where it meets
-            if linked.any():
-                linked &= buckets[:, None, earlier] != buckets[None, :, earlier]
-        label = np.arange(len(ids))
-        while True:  # the smallest index that links reach within this group
-            least = np.minimum(label, np.where(linked, label[None, :], len(ids)).min(axis=1))
-            if (least == label).all():
-                break
-            label = least
-        found = linked.any(axis=1)
-        return pa.table({"vec_id": ids[found], "links": (linked @ copies)[found], "other": ids[label][found]})
+        ids, copies, block, bucket = (group.column(c).to_numpy() for c in ("vec_id", "copies", "block", "bucket"))
+        buckets = group.column("buckets").combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
+        units = np.frombuffer(b"".join(group.column("unit").to_pylist())).reshape(len(ids), -1)
+        by_bucket = np.argsort(bucket, kind="stable")
+        ends = np.flatnonzero(np.diff(bucket[by_bucket])) + 1
+        links = [(ids[:0], copies[:0], ids[:0])]
+        for rows in np.split(by_bucket, ends):
+            near = units[rows]
+            linked = near @ near.T >= cosine
+            np.fill_diagonal(linked, False)
+            if low != high:
+                linked &= block[rows][:, None] != block[rows]
+            for earlier in range(table):  # a pair counts in the first table where it meets
+                if not linked.any():
+                    break
+                linked &= buckets[rows, earlier][:, None] != buckets[rows, earlier]
+            if not linked.any():
+                continue
+            label = np.arange(len(rows))
+            while True:  # the smallest index that links reach within this bucket
+                least = np.minimum(label, np.where(linked, label, len(rows)).min(axis=1))
+                if (least == label).all():
+                    break
+                label = least
+            found = linked.any(axis=1)
+            links.append((ids[rows][found], (linked @ copies[rows])[found], ids[rows][label[found]]))
+        return pa.table(dict(zip(("vec_id", "links", "other"), map(np.concatenate, zip(*links, strict=True)), strict=True)))
     return run
 
 
@@ -120,7 +125,8 @@ def similar_vectors(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
                   .mapInArrow(_pack, "vec_id long, unit binary, key binary"), "unit-vectors")
     classes = keep(packed.where("key is not null and vec_id is not null").groupBy("key").agg(
         F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("copies"), F.first("unit").alias("unit")), "vectors")
-    hashes, tables = _plan(classes.count(), cosine)
+    different = classes.count()
+    hashes, tables = _plan(different, cosine)
     hashed = keep(classes.drop("key").mapInArrow(
         _hasher(hashes, tables), "vec_id long, copies long, unit binary, buckets array<long>"), "vector-buckets")
     rows = hashed.select("vec_id", F.posexplode("buckets").alias("table", "bucket"))
@@ -131,7 +137,9 @@ def similar_vectors(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
              .withColumn("block", F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int"))
              .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
              .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).drop("other", "size"))
-    groups = dealt.join(hashed, "vec_id").groupBy("table", "bucket", "low", "high")
+    # Small buckets share groups; a bucket of several blocks has its own.
+    together = F.when(F.col("blocks") > 1, F.col("bucket")).otherwise(F.pmod(F.xxhash64("bucket"), F.lit(different // GROUP + 1)))
+    groups = dealt.join(hashed, "vec_id").withColumn("group", together).drop("blocks").groupBy("table", "group", "low", "high", F.length("unit"))
     links = keep(groups.applyInArrow(_compare(cosine), "vec_id long, links long, other long"), "vector-links")
     counts = links.groupBy("vec_id").agg(F.sum("links").alias("links"))
     components = connected_components(links.select(F.col("vec_id").alias("a"), F.col("other").alias("b")))
