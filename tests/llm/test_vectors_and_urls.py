@@ -33,6 +33,14 @@ def test_vectors_without_id_and_repeated_ids(spark):
     assert Counter(map(tuple, got)) == Counter([(None, 0, None, True)] * 2 + [(7, 2, 5, False)] * 2 + [(5, 2, 5, True)] + [(9, 0, 9, True), (8, 0, 8, True)])
 
 
+def test_vectors_are_packed_as_unit_vectors_or_null():
+    vectors = [[9.0], [3.0, 4.0], None, [], [None, 1.0], [math.inf, 1.0], [0.0, 0.0], [3e300, 4e300]]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(8)), pa.array(vectors, pa.list_(pa.float64()))], ["vec_id", "embedding"]).slice(1)
+    packed = next(embedding_dedup._pack([batch])).to_pylist()
+    assert [r["vec_id"] for r in packed if r["unit"] is None and r["key"] is None] == [2, 3, 4, 5, 6]
+    assert np.allclose([np.frombuffer(packed[i]["unit"]) for i in (0, 6)], [0.6, 0.8])
+
+
 def test_buckets_that_are_compared_in_one_call_stay_apart():
     units, buckets = [np.array([1.0, 0.0]).tobytes()] * 6, [[1, 10], [2, 20], [1, 10], [3, 20], [4, 10], [2, 30]]
     group = pa.table({"table": [1] * 6, "low": [0] * 6, "high": [0] * 6, "block": [0] * 6, "vec_id": range(6), "copies": [1, 1, 1, 1, 5, 1],

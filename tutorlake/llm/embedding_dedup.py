@@ -49,8 +49,11 @@ def _pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Vectors as unit vectors in bytes, and null where nothing can be compared."""
     for batch in batches:
         units, keys = [], []
-        for values in batch.column(1).to_pylist():
-            x = np.array([math.nan if v is None else v for v in values or [0.0]], dtype=float)
+        lengths = batch.column(1).value_lengths().fill_null(0).to_numpy()
+        values = batch.column(1).flatten().to_numpy(zero_copy_only=False).astype(float)  # a null component becomes NaN
+        ends = lengths.cumsum()
+        for start, end in zip(ends - lengths, ends, strict=True):
+            x = values[start:end]
             top = np.abs(x).max() if len(x) and np.isfinite(x).all() else 0.0
             x = x / top if top else x  # keeps squares of huge and tiny components in range
             unit = (x / math.sqrt(x @ x)).tobytes() if top else None
